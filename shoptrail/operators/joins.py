@@ -1,0 +1,21 @@
+"""Joins against small dimension-like frames with a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows broadcast to every executor by ``bounded_broadcast``.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small`` as is.
+
+    The check runs one cheap count (of at most ``max_rows + 1`` rows). Beyond
+    the bound the join falls back to a shuffle join that adaptive execution
+    may still turn into a broadcast when run-time sizes allow.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
