@@ -57,8 +57,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _as_stream_path(path: str) -> str:
+    # A file stream watches a folder or a glob; a single dump file is watched
+    # through a glob that matches exactly that file.
+    if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records from a folder (or file) of Parquet dumps, as a stream.
+    """Topic records from a folder of Parquet dumps (or one dump file), as a stream.
 
     Each new file is picked up once; the checkpoint remembers which files were
     processed, so a restarted query resumes without loss or double reads.
@@ -66,7 +74,7 @@ def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(_as_stream_path(path))
 
 
 def records_of_topic(records: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
