@@ -30,9 +30,6 @@ _ISO_TIME = (
     r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-_DATE_WITH_ZONE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})$"
-_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _null_wire_struct() -> Column:
@@ -78,12 +75,20 @@ def read_event_time(text: Column) -> Column:
 
     Accepts ``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd`` then ``T`` or a space
     then ``HH:mm:ss`` with an optional 1-6 digit fraction; either may end in
-    ``Z`` or ``+HH:mm``/``-HH:mm``. Text without a zone is UTC, whatever the
-    session time zone. Impossible dates, other layouts and epoch digits give NULL.
+    ``Z`` or ``+HH:mm``/``-HH:mm``. Surrounding white space is ignored. Text
+    without a zone is UTC, whatever the session time zone. Impossible dates,
+    other layouts and epoch digits give NULL.
+
+    Most texts match the layout as they are, so one pattern test decides; the
+    white-space trim runs only for the rest.
     """
     trimmed = F.regexp_replace(text, rf"^{_ANY_SPACE}+|{_ANY_SPACE}+$", "")
-    with_time = F.when(trimmed.rlike(_DATE_ONLY), F.concat(trimmed, F.lit("T00:00:00"))).otherwise(
-        F.regexp_replace(trimmed, _DATE_WITH_ZONE, "$1T00:00:00$2")
-    )
-    zoned = F.when(with_time.rlike(_HAS_ZONE), with_time).otherwise(F.concat(with_time, F.lit("Z")))
-    return F.when(trimmed.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
+    candidate = F.when(text.rlike(_ISO_TIME), text).when(trimmed.rlike(_ISO_TIME), trimmed)
+    # A matching text of at most 16 characters is a bare date, maybe with a zone.
+    is_date = F.length(candidate) <= 16
+    date_part = F.substring(candidate, 1, 10)
+    zone_part = F.substring(candidate, 11, 6)
+    with_time = F.when(is_date, F.concat(date_part, F.lit("T00:00:00"), zone_part)).otherwise(candidate)
+    has_zone = with_time.endswith("Z") | F.substring(with_time, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, with_time).otherwise(F.concat(with_time, F.lit("Z")))
+    return F.when(candidate.isNotNull(), zoned.try_cast("timestamp"))

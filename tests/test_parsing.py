@@ -98,3 +98,38 @@ def test_parse_runs_json_once_per_record(spark):
     valid = prep.valid_raw_events(prep.prepare_events(records))
     plan = valid._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def _reference_time(text):
+    import datetime as dt
+    import re
+
+    if text is None:
+        return None
+    t = text.strip()
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?",
+                     t, re.ASCII)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, zone = m.groups()
+    try:
+        value = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0),
+                            int((frac or "0").ljust(6, "0")))
+    except ValueError:
+        return None
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        value -= sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+    return value
+
+
+def test_event_time_matches_reference_on_topic_texts(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        records = spark.read.parquet(f"{folder}/topic_messages.parquet")
+        texts = prep.parse_events(records).select("event_time").distinct()
+        rows = texts.select("event_time", F.unix_micros(read_event_time(F.col("event_time"))).alias("us")).collect()
+        for row in rows:
+            want = _reference_time(row.event_time)
+            want_us = None if want is None else int((want - __import__("datetime").datetime(1970, 1, 1))
+                                                    .total_seconds() * 1_000_000)
+            assert row.us == want_us, row.event_time

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators import prepare as prep
+from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.plans import store
 from shoptrail.plans.streams import ingest_events, ingest_metrics
 from shoptrail.plans.topic_metrics import source_totals
@@ -99,3 +100,16 @@ def test_typed_preview_keeps_every_identified_record(spark, topic_files, scratch
     assert out.count() == identified
     assert dict(out.dtypes)["event_time"] == "timestamp"
     assert out.where(F.col("event_id").isNull()).count() == 0
+
+
+def test_compaction_keeps_the_resolved_table(spark, topic_files, scratch):
+    from shoptrail.streaming.sinks import compact_events_table
+
+    _, records, _ = topic_files
+    sink = EventsUpsertSink(f"{scratch}/events")
+    prepared = prep.prepare_events(records)
+    sink(prepared.where(F.col("partition_id") < 4), 0)
+    sink(prepared.where(F.col("partition_id") >= 4), 1)
+    compact_events_table(spark, f"{scratch}/events", f"{scratch}/compact")
+    resolved = _canon(read_events_table(spark, f"{scratch}/events").collect())
+    assert _canon(spark.read.parquet(f"{scratch}/compact").select(*EVENT_COLUMNS).collect()) == resolved
