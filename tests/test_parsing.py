@@ -100,7 +100,7 @@ def test_parse_runs_json_once_per_record(spark):
     assert plan.count("from_json") == 1
 
 
-def _reference_time(text):
+def _plain_python_time(text):
     import datetime as dt
     import re
 
@@ -123,13 +123,13 @@ def _reference_time(text):
     return value
 
 
-def test_event_time_matches_reference_on_topic_texts(spark, sf_small, odd_dir):
+def test_event_time_matches_plain_python_on_topic_texts(spark, sf_small, odd_dir):
     for folder in (sf_small, odd_dir):
         records = spark.read.parquet(f"{folder}/topic_messages.parquet")
         texts = prep.parse_events(records).select("event_time").distinct()
         rows = texts.select("event_time", F.unix_micros(read_event_time(F.col("event_time"))).alias("us")).collect()
         for row in rows:
-            want = _reference_time(row.event_time)
+            want = _plain_python_time(row.event_time)
             want_us = None if want is None else int((want - __import__("datetime").datetime(1970, 1, 1))
                                                     .total_seconds() * 1_000_000)
             assert row.us == want_us, row.event_time

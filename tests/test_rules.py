@@ -1,4 +1,4 @@
-"""Validation rules on the unit rows and the golden replay of the original pipeline."""
+"""Validation rules on small unit rows and a three-event golden replay."""
 
 from pyspark.sql import functions as F
 
