@@ -5,7 +5,7 @@ into, and few words make up most of a corpus. So the words of all texts are
 counted, each frequent one is encoded once, and the texts take the ids of their
 words from that table by position. The table has a fixed number of rows, so it
 fits on every executor however large the corpus is. Words beyond it are encoded
-where they stand, once for each batch of texts.
+where they stand and kept for the next texts of the task.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 TABLE_WORDS, TABLE_WORD_CHARS = 200_000, 40
 #: How a byte-level tokenizer splits a text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_BATCH_CHARS = 8_000_000
+_BATCH_CHARS = 2_000_000
 
 
 def tokenizer_file() -> str:
@@ -50,9 +50,9 @@ def word_splitter(vocabulary: str) -> Callable[[str], list[str]]:
     return split
 
 
-def _packed(vocabulary: str, words: list[str]) -> list[bytes]:
+def _packed(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     """Ids of each word as little-endian unsigned 32-bit integers."""
-    encoded = Tokenizer.from_str(vocabulary).encode_batch_fast(words, add_special_tokens=False)
+    encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
     return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
 
@@ -72,16 +72,22 @@ def word_table(docs: DataFrame, vocabulary: str, rows: int = TABLE_WORDS) -> dic
     """The most frequent words over all texts with their packed ids."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = word_splitter(vocabulary)
+        found: Counter[str] = Counter()
         for batch in batches:
-            for texts in _text_batches(batch.column("text")):
-                found: Counter[str] = Counter()
-                for text in texts:
-                    found.update(split(text or ""))
-                yield pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
+            for text in batch.column("text"):
+                found.update(split(text.as_py() or ""))
+                if len(found) > TABLE_WORDS:
+                    yield counted(found)
+                    found.clear()
+        yield counted(found)
+
+    def counted(found: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer.from_str(vocabulary)
         for batch in batches:
-            ids = _packed(vocabulary, batch.column("word").to_pylist())
+            ids = _packed(tokenizer, batch.column("word").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], names=["word", "ids"])
 
     table = (docs.select("text").mapInArrow(counts, "word string, n long")
@@ -103,14 +109,16 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(word_table(docs, vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, known = word_splitter(vocabulary), table.value
+        split, tokenizer, known = word_splitter(vocabulary), Tokenizer.from_str(vocabulary), dict(table.value)
         for batch in batches:
             start = 0
             for texts in _text_batches(batch.column("text")):
                 words = [split(text or "") for text in texts]
-                rare = list(dict.fromkeys(w for text in words for w in text if w not in known))
-                extra = dict(zip(rare, _packed(vocabulary, rare), strict=True))
-                ids = [b"".join([known.get(w) or extra[w] for w in text]) for text in words]
+                if len(known) > 2 * TABLE_WORDS:
+                    known = dict(table.value)
+                rare = list(set().union(*words).difference(known))
+                known.update(zip(rare, _packed(tokenizer, rare), strict=True))
+                ids = [b"".join(map(known.__getitem__, text)) for text in words]
                 piece = batch.slice(start, len(texts))
                 start += len(texts)
                 yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(ids, pa.binary())], names=[*batch.schema.names, "ids"])

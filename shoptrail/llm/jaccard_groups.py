@@ -5,7 +5,9 @@ documents one by one with a matrix of shingles against groups of documents:
 
 1. Documents with the same smallest shingle hash are probably alike. They are
    laid side by side, cut into chunks of bounded size, and compared inside each
-   chunk. Documents linked there form a group.
+   chunk. Documents linked there form a group. A few differences can change the
+   smallest hash, so one member of each group whose shingles are mostly frequent,
+   as in a large family of copies, is compared again under other hash orders.
 2. Each group stores the union of its members' rarest shingles. Similar documents
    must share some of those, so the overlap of two unions bounds the similarity of
    any of their members.
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.components import connected_components
-from shoptrail.llm.words import find_words, shingle_sets, text_slices
+from shoptrail.llm.words import find_words, mix, shingle_sets, text_slices
 from shoptrail.session import new_run_dir
 
 SHINGLE_WORDS = 5
@@ -37,8 +39,9 @@ CHUNK_DOCS, CHUNK_SHINGLES = 256, 2_000_000
 #: Shingles known to be frequent; they rank last when the rarest are chosen. This only saves work.
 FREQUENT_SHINGLES, FREQUENT_FROM = 65_536, 50
 _LEADERS = 8
+_OTHER_ORDERS = 3
 _PROFILE = ("doc_id long, n_shingles long, team long, family long, chunk long, low long, high long, "
-            "linked array<long>, rarest array<long>")
+            "linked array<long>, rarest array<long>, all array<long>")
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -51,10 +54,10 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
     """The most frequent shingles, least frequent first; at most ``FREQUENT_SHINGLES``."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, hashes, _ in _sets(batch.column("text")):
-                shingle, n = np.unique(hashes, return_counts=True)
-                often = n > 2
-                yield pa.RecordBatch.from_pydict({"shingle": shingle[often].view(np.int64), "n": n[often]})
+            every = [hashes for _, _, hashes, _ in _sets(batch.column("text"))]
+            shingle, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *every]), return_counts=True)
+            often = n > 2
+            yield pa.RecordBatch.from_pydict({"shingle": shingle[often].view(np.int64), "n": n[often]})
 
     found = (texts.select("text").mapInArrow(counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= FREQUENT_FROM).orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES))
@@ -102,7 +105,8 @@ def _labels(linked: np.ndarray) -> np.ndarray:
 class _Chunks:
     """Compares neighbouring documents chunk by chunk and keeps what each group needs later."""
 
-    def __init__(self) -> None:
+    def __init__(self, frequent: np.ndarray) -> None:
+        self.frequent = frequent
         self.key, self.members, self.size, self.leaders = None, [], 0, []
         self.rows: list[tuple] = []
 
@@ -115,13 +119,20 @@ class _Chunks:
         self.members.append((doc, values, rarest))
         self.size += len(values)
 
+    def _whole(self, values: np.ndarray) -> np.ndarray | None:
+        """The whole set if it may belong to a large family of copies."""
+        if not len(self.frequent) or not len(values):
+            return None
+        at = np.minimum(np.searchsorted(self.frequent, values), len(self.frequent) - 1)
+        return values if 2 * np.count_nonzero(self.frequent[at] == values) >= len(values) else None
+
     def close(self) -> None:
         members, self.members, self.size = self.members, [], 0
         if not members:
             return
         if len(members) == 1 and not self.leaders:
             doc, values, rarest = members[0]
-            self.rows.append((doc, len(values), doc, doc, doc, len(values), len(values), [], rarest))
+            self.rows.append((doc, len(values), doc, doc, doc, len(values), len(values), [], rarest, self._whole(values)))
             self.leaders = [(doc, values)]
             return
         distinct: dict[bytes, int] = {}
@@ -142,17 +153,18 @@ class _Chunks:
             for i in inside:
                 own = i == inside[0]
                 self.rows.append((members[i][0], len(members[i][1]), team, family, members[0][0], min(sizes), max(sizes),
-                                  known[1:] if own else None, rarest if own else None))
+                                  known[1:] if own else None, rarest if own else None,
+                                  self._whole(members[i][1]) if own else None))
             leaders.append((family, members[inside[0]][1]))
         self.leaders = leaders[-_LEADERS:]
 
     def batch(self) -> pa.RecordBatch:
         columns = list(zip(*self.rows, strict=True))
         self.rows = []
-        rarest = pa.array([None if r is None else r.view(np.int64) for r in columns[8]], pa.list_(pa.int64()))
+        sets = [pa.array([None if r is None else r.view(np.int64) for r in c], pa.list_(pa.int64())) for c in columns[8:]]
         names = [part.split()[0] for part in _PROFILE.split(", ")]
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns[:7]] + [pa.array(columns[7], pa.list_(pa.int64())), rarest], names=names)
+            [pa.array(c, pa.int64()) for c in columns[:7]] + [pa.array(columns[7], pa.list_(pa.int64())), *sets], names=names)
 
 
 def _profiles(frequent: np.ndarray):
@@ -161,7 +173,7 @@ def _profiles(frequent: np.ndarray):
     known, rank_of = frequent[order], order + 1
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = _Chunks()
+        chunks = _Chunks(known)
         for batch in batches:
             ids, least = batch.column("doc_id").to_numpy(), batch.column("least").to_numpy()
             for start, end, hashes, first in _sets(batch.column("text")):
@@ -182,6 +194,43 @@ def _profiles(frequent: np.ndarray):
     return rows
 
 
+def _again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each whole set its smallest hash under each of the other orders."""
+    for batch in batches:
+        sets = [np.asarray(s.values) for s in batch.column("all")]
+        for order in range(1, _OTHER_ORDERS + 1):
+            least = [int(mix(s.view(np.uint64) ^ np.uint64(order)).min().view(np.int64)) for s in sets]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], names=["family", "all", "least"])
+
+
+def _family_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For sets sorted by ``least``: which families neighbouring sets link."""
+    chunks = _Chunks(np.zeros(0, np.uint64))
+    none = np.zeros(0, np.uint64)
+
+    def links() -> pa.RecordBatch:
+        found = [(row[0], row[3]) for row in chunks.rows] + [(row[3], other) for row in chunks.rows for other in row[7] or []]
+        chunks.rows = []
+        return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    for batch in batches:
+        for family, values, least in zip(batch.column("family"), batch.column("all"), batch.column("least"), strict=True):
+            chunks.add(least.as_py(), family.as_py(), np.asarray(values.values).view(np.uint64), none)
+        yield links()
+    chunks.close()
+    yield links()
+
+
+def _with_families(profile: DataFrame, folder: str) -> DataFrame:
+    """``profile`` with one ``family`` for groups that the other hash orders link, and those links."""
+    whole = profile.where("all is not null").select("family", "all")
+    links = (whole.mapInArrow(_again, "family long, all array<long>, least long")
+             .repartitionByRange("least", "family").sortWithinPartitions("least", "family").mapInArrow(_family_links, "a long, b long"))
+    same = connected_components(links, f"{folder}/families")
+    joined = profile.drop("all").join(same, profile["family"] == same["node"], "left")
+    return joined.withColumn("family", F.coalesce("component", "family")).drop("node", "component")
+
+
 def _with_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         least = np.zeros(len(batch), dtype=np.uint64)
@@ -217,9 +266,10 @@ def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidate_pairs(profile: DataFrame) -> DataFrame:
     """Pairs of groups that may hold similar documents, by the overlap of their rarest shingles."""
-    matrix = profile.where("rarest is not null").select("team", F.explode("rarest").alias("shingle"))
-    other = matrix.select(F.col("team").alias("b"), "shingle")
-    shared = matrix.withColumnRenamed("team", "a").join(other, "shingle").where("a < b").groupBy("a", "b").count()
+    matrix = profile.where("rarest is not null").select("team", "family", F.explode("rarest").alias("shingle"))
+    other = matrix.select(F.col("team").alias("b"), F.col("family").alias("other"), "shingle")
+    shared = (matrix.withColumnRenamed("team", "a").join(other, "shingle").where("a < b and family <> other")
+              .groupBy("a", "b").count())
     teams = profile.where("rarest is not null").select("team", "family", "chunk", "low", "high")
     for side in ("a", "b"):
         shared = shared.join(teams.select(*[F.col(c).alias(side if c == "team" else f"{c}_{side}") for c in teams.columns]), side)
@@ -228,7 +278,7 @@ def _candidate_pairs(profile: DataFrame) -> DataFrame:
     share = f"ceil({SIMILARITY} * (low_a + low_b) / {100 + SIMILARITY})"
     rest = f"(ceil({SIMILARITY} * greatest(high_a, high_b) / 100) - 1)"
     return shared.where(
-        f"family_a <> family_b and chunk_a <> chunk_b and count >= {share} - {rest} "
+        f"chunk_a <> chunk_b and count >= {share} - {rest} "
         f"and 100 * high_a >= {SIMILARITY} * low_b and 100 * high_b >= {SIMILARITY} * low_a")
 
 
@@ -250,7 +300,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     (known.mapInArrow(_with_least, "doc_id long, text string, least long")
      .repartitionByRange("least", "doc_id").sortWithinPartitions("least", "doc_id")
      .mapInArrow(_profiles(frequent), _PROFILE).write.parquet(f"{folder}/profile"))
-    profile = spark.read.parquet(f"{folder}/profile")
+    profile = _with_families(spark.read.parquet(f"{folder}/profile"), folder)
 
     _candidate_pairs(profile).select("a", "b", "family_a", "family_b").write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
