@@ -22,6 +22,8 @@ BITS = 128
 #: Bits in which fingerprints of near copies may differ.
 RADIUS = 3
 _TERMS_AT_ONCE = 1 << 17
+#: The bits of each byte as eight counters of one byte each, so that up to 255 terms are added eight bits at a time.
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 _COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
              "near_edited double, near_next double")
 
@@ -41,10 +43,12 @@ def fingerprints(column: pa.Array) -> np.ndarray:
         for at in range(0, len(terms), _TERMS_AT_ONCE):
             some, of = terms[at:at + _TERMS_AT_ONCE], owner[at:at + _TERMS_AT_ONCE]
             halves = np.stack([mix(some), mix(some + np.uint64(1))], axis=1)
-            bits = np.unpackbits(halves.view(np.uint8), axis=1)
             edge = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+            within = np.arange(len(of)) - np.repeat(edge, np.diff(np.append(edge, len(of))))
+            edge = np.flatnonzero(within % 255 == 0)
             size = np.diff(np.append(edge, len(of)))
-            np.add.at(votes, of[edge], 2 * np.add.reduceat(bits, edge, axis=0, dtype=np.int32) - size[:, None])
+            ones = np.add.reduceat(_BITS_OF_BYTE[halves.view(np.uint8)], edge, axis=0).view(np.uint8)
+            np.add.at(votes, of[edge], 2 * ones.astype(np.int64) - size[:, None])
         every.append(votes > 0)
     return np.concatenate(every)
 
