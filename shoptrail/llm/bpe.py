@@ -24,10 +24,10 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 #: Rows of the word table, and the longest word in it.
-TABLE_WORDS, TABLE_WORD_CHARS = 200_000, 40
+TABLE_WORDS, TABLE_WORD_CHARS = 100_000, 40
 #: How a byte-level tokenizer splits a text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_BATCH_CHARS = 2_000_000
+_BATCH_CHARS = 1_000_000
 
 
 def tokenizer_file() -> str:
@@ -66,6 +66,7 @@ def _text_batches(column: pa.Array) -> Iterator[list[str | None]]:
             yield texts
             texts, size = [], 0
     yield texts
+    pa.default_memory_pool().release_unused()
 
 
 def word_table(docs: DataFrame, vocabulary: str, rows: int = TABLE_WORDS) -> dict[str, bytes]:
@@ -114,7 +115,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
             start = 0
             for texts in _text_batches(batch.column("text")):
                 words = [split(text or "") for text in texts]
-                if len(known) > 2 * TABLE_WORDS:
+                if len(known) > 1.5 * TABLE_WORDS:
                     known = dict(table.value)
                 rare = list(set().union(*words).difference(known))
                 known.update(zip(rare, _packed(tokenizer, rare), strict=True))

@@ -35,7 +35,7 @@ SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in hundredths.
 SIMILARITY = 75
 #: Documents, and shingles, that are compared with each other at once.
-CHUNK_DOCS, CHUNK_SHINGLES = 256, 2_000_000
+CHUNK_DOCS, CHUNK_SHINGLES = 256, 1_000_000
 #: Shingles known to be frequent; they rank last when the rarest are chosen. This only saves work.
 FREQUENT_SHINGLES, FREQUENT_FROM = 65_536, 50
 _LEADERS = 8
