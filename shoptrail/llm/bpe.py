@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,9 @@ TABLE_WORDS, TABLE_WORD_CHARS = 100_000, 40
 #: How a byte-level tokenizer splits a text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BATCH_CHARS = 1_000_000
+_IDS, _DECODED = T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())
+
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def tokenizer_file() -> str:
@@ -98,17 +102,7 @@ def word_table(docs: DataFrame, vocabulary: str, rows: int = TABLE_WORDS) -> dic
     return dict(zip(table.column("word").to_pylist(), table.column("ids").to_pylist(), strict=True))
 
 
-def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Add ``ids`` to ``docs``: the token ids of ``text``, packed as little-endian unsigned 32-bit integers.
-
-    The ids equal those of the tokenizer for the whole text, without special
-    tokens added; a special token written in a text gets its own id. A null or
-    empty text has no ids. Every row is encoded, repeated rows too, and a column
-    named ``ids`` is replaced.
-    """
-    docs = docs.drop("ids")
-    table = docs.sparkSession.sparkContext.broadcast(word_table(docs, vocabulary))
-
+def _encoder(vocabulary: str, table: Broadcast) -> Step:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, tokenizer, known = word_splitter(vocabulary), Tokenizer.from_str(vocabulary), dict(table.value)
         for batch in batches:
@@ -123,8 +117,20 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
                 piece = batch.slice(start, len(texts))
                 start += len(texts)
                 yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(ids, pa.binary())], names=[*batch.schema.names, "ids"])
+    return encode
+
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("ids", T.BinaryType())]))
+def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Add ``ids`` to ``docs``: the token ids of ``text``, packed as little-endian unsigned 32-bit integers.
+
+    The ids equal those of the tokenizer for the whole text, without special
+    tokens added; a special token written in a text gets its own id. A null or
+    empty text has no ids. Every row is encoded, repeated rows too, and a column
+    named ``ids`` is replaced.
+    """
+    docs = docs.drop("ids")
+    table = docs.sparkSession.sparkContext.broadcast(word_table(docs, vocabulary))
+    return docs.mapInArrow(_encoder(vocabulary, table), T.StructType([*docs.schema.fields, _IDS]))
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -145,6 +151,16 @@ def id_pieces(vocabulary: str) -> list[bytes]:
     return pieces
 
 
+def _decoder(vocabulary: str) -> Step:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = id_pieces(vocabulary)
+        for batch in batches:
+            texts = [b"".join(map(pieces.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace")
+                     for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+    return decode
+
+
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``decoded`` to a frame with packed ``ids``: the text that they stand for.
 
@@ -153,15 +169,15 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     null, give an empty text.
     """
     encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(_decoder(vocabulary), T.StructType([*encoded.schema.fields, _DECODED]))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = id_pieces(vocabulary)
-        for batch in batches:
-            texts = [b"".join(map(pieces.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace")
-                     for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``decode_ids`` of ``encode_texts`` in one pass, with one Python process for each task instead of two."""
+    docs = docs.drop("ids", "decoded")
+    table = docs.sparkSession.sparkContext.broadcast(word_table(docs, vocabulary))
+    encode, decode = _encoder(vocabulary, table), _decoder(vocabulary)
+    return docs.mapInArrow(lambda batches: decode(encode(batches)), T.StructType([*docs.schema.fields, _IDS, _DECODED]))
 
 
 def _vocabulary(tokenizer: str) -> str:
@@ -172,7 +188,7 @@ def _vocabulary(tokenizer: str) -> str:
 def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with ``ids`` and ``n_tokens`` in place of ``text``; ``exact`` says whether the ids decode to the text."""
     vocabulary = _vocabulary(tokenizer)
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_and_decode(docs, vocabulary)
     return (decoded.withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit("")))
             .withColumn("n_tokens", (F.length("ids") / 4).cast("long")).drop("text", "decoded"))
 
@@ -180,7 +196,7 @@ def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token count of each document, and digests of its ids and of the text decoded from them."""
     vocabulary = _vocabulary(tokenizer)
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
+    decoded = encode_and_decode(docs.select("doc_id", "text"), vocabulary)
     return decoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
