@@ -6,6 +6,7 @@ functions, so it runs inside whole-stage code generation on the executors.
 
 from shoptrail.functions.decode import decode_utf8, is_utf8_text
 from shoptrail.functions.parsing import (
+    is_wire_object,
     parse_wire,
     read_event_time,
     read_price,
@@ -15,6 +16,7 @@ from shoptrail.functions.rules import (
     all_fields_null,
     metric_rule,
     raw_rule,
+    fails,
     reject_reasons,
     type_allowed,
 )
@@ -23,6 +25,7 @@ from shoptrail.functions.formatting import iso_local_text, iso_utc_offset_text,
 __all__ = [
     "decode_utf8",
     "is_utf8_text",
+    "is_wire_object",
     "parse_wire",
     "read_event_time",
     "read_price",
@@ -30,6 +33,7 @@ __all__ = [
     "all_fields_null",
     "metric_rule",
     "raw_rule",
+    "fails",
     "reject_reasons",
     "type_allowed",
     "iso_local_text",

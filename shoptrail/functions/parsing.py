@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoptrail.schema import WIRE_FIELDS, WIRE_SCHEMA
 
@@ -28,7 +29,7 @@ _ANY_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 _ISO_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
@@ -36,6 +37,27 @@ def _null_wire_struct() -> Column:
     return F.struct(*[F.lit(None).cast("string").alias(name) for name in WIRE_FIELDS])
 
 
+def _read_wire(value: Column) -> Column:
+    """The wire fields of a value that is one JSON object and nothing else, else NULL.
+
+    The reader ignores what follows a complete document, so the text is read as the
+    only element of a list with a field after it: text behind the object then breaks
+    the document or leaves another number of elements.
+    """
+    text = value.cast("string")
+    body = F.btrim(text, F.lit(_JSON_SPACE))
+    is_object = F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}")
+    framed = F.when(is_object, F.concat(F.lit('{"only":['), text, F.lit('],"end":true}')))
+    read = F.from_json(framed, T.StructType([T.StructField("only", T.ArrayType(WIRE_SCHEMA)), T.StructField("end", T.BooleanType())]))
+    whole = F.transform(F.array(read), lambda r: F.when(r["end"] & (F.size(r["only"]) == 1), F.get(r["only"], F.lit(0))))
+    return F.get(whole, F.lit(0))
+
+
+def is_wire_object(value: Column) -> Column:
+    """Whether :func:`parse_wire` accepts a message value as a JSON object."""
+    return _read_wire(value).isNotNull()
+
+
 def parse_wire(value: Column) -> Column:
     """Parse a binary message value into a struct of the seven wire fields.
 
@@ -45,11 +67,7 @@ def parse_wire(value: Column) -> Column:
     Single-quoted strings and keys are accepted. Anything else (NULL, empty,
     malformed, non-UTF-8, arrays, scalars) gives a struct of seven NULLs.
     """
-    text = value.cast("string")
-    body = F.btrim(text, F.lit(_JSON_SPACE))
-    is_object = F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}")
-    parsed = F.from_json(F.when(is_object, text), WIRE_SCHEMA)
-    return F.coalesce(parsed, _null_wire_struct())
+    return F.coalesce(_read_wire(value), _null_wire_struct())
 
 
 def read_price(text: Column) -> Column:

@@ -1,12 +1,18 @@
 """Validation rules for parsed and prepared events.
 
-Both rules keep SQL three-valued logic: a NULL ``event_type`` makes the
-allow-list test NULL, so a record failing no other test has a NULL rule and
-lands in neither the valid nor the invalid output (filters keep TRUE only).
+Each cause for which an event can fail is defined once, in :data:`CAUSES`; the
+rules, the reasons given to producers and the quality report all derive from it.
+
+A test of the event type is NULL for a NULL type. An event that fails nothing
+else then has a NULL rule and lands in neither the valid nor the invalid output,
+as filters keep TRUE only.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,54 +25,48 @@ def type_allowed(event_type: Column | None = None) -> Column:
     return column.isin(*ALLOWED_EVENT_TYPES)
 
 
-def raw_rule() -> Column:
-    """Rule an event must pass before it is stored.
+#: Cause of failure -> test that is TRUE where an event fails, in the order in which reasons are listed.
+#: Empty strings count as present, and event_time is not read, so unreadable time text passes.
+CAUSES = {
+    "missing_event_id": lambda: F.isnull("event_id"),
+    "missing_user_id": lambda: F.isnull("user_id"),
+    "bad_event_type": lambda: ~type_allowed(),
+    "missing_event_time": lambda: F.isnull("event_time"),
+    "missing_source": lambda: F.isnull("source"),
+    "bad_price": lambda: F.isnull("price"),
+}
+#: Causes that do not keep an event out of the source metrics.
+STORE_ONLY_CAUSES = ("missing_user_id", "missing_event_time")
 
-    Requires event_id, user_id, event_time, source and a readable price, and
-    an allowed type. Empty strings count as present; event_time is tested only
-    for NULL, so unreadable time text passes.
-    """
-    return (
-        F.col("event_id").isNotNull()
-        & F.col("user_id").isNotNull()
-        & type_allowed()
-        & F.col("event_time").isNotNull()
-        & F.col("source").isNotNull()
-        & F.col("price").isNotNull()
-    )
+
+def _passes(causes: list[str]) -> Column:
+    return ~reduce(or_, [CAUSES[name]() for name in causes])
+
+
+def raw_rule() -> Column:
+    """Rule an event must pass before it is stored: it fails for no cause."""
+    return _passes(list(CAUSES))
 
 
 def metric_rule() -> Column:
     """Looser rule for counting toward source metrics: user and time may be NULL."""
-    return (
-        F.col("event_id").isNotNull()
-        & type_allowed()
-        & F.col("source").isNotNull()
-        & F.col("price").isNotNull()
-    )
+    return _passes([name for name in CAUSES if name not in STORE_ONLY_CAUSES])
+
+
+def fails(cause: str) -> Column:
+    """TRUE or FALSE; a NULL event type counts as a bad one."""
+    return F.coalesce(CAUSES[cause](), F.lit(True))
 
 
 def all_fields_null() -> Column:
     """TRUE when none of the seven wire fields was recovered from the payload."""
-    present = F.lit(False)
-    for name in WIRE_FIELDS:
-        present = present | F.col(name).isNotNull()
-    return ~present
+    return F.coalesce(*[F.col(name).cast("string") for name in WIRE_FIELDS]).isNull()
 
 
 def reject_reasons() -> Column:
-    """Every raw-rule cause that applies to a prepared event, in a fixed order.
+    """Every cause for which a prepared event fails the raw rule.
 
     An unparseable record (all seven fields NULL) lists only ``unparseable``.
     """
-    causes = F.array_compact(
-        F.array(
-            F.when(F.col("event_id").isNull(), F.lit("missing_event_id")),
-            F.when(F.col("user_id").isNull(), F.lit("missing_user_id")),
-            F.when(~F.coalesce(type_allowed(), F.lit(False)), F.lit("bad_event_type")),
-            F.when(F.col("event_time").isNull(), F.lit("missing_event_time")),
-            F.when(F.col("source").isNull(), F.lit("missing_source")),
-            F.when(F.col("price").isNull(), F.lit("bad_price")),
-        )
-    )
-    return F.when(all_fields_null(), F.array(F.lit("unparseable"))).otherwise(causes)
+    found = F.array_compact(F.array(*[F.when(fails(cause), F.lit(cause)) for cause in CAUSES]))
+    return F.when(all_fields_null(), F.array(F.lit("unparseable"))).otherwise(found)

@@ -9,6 +9,7 @@ the warehouse exports. Counts and sums stay on the executors; single values
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,11 @@ from pyspark.sql.types import (
 
 from shoptrail.functions import iso_local_text, money_label, read_event_time, read_price, read_whole_number
 from shoptrail.functions.formatting import seconds_between
+from shoptrail.session import new_run_dir
 from shoptrail.sources import TableSet
 
+log = logging.getLogger("shoptrail.exports")
+
 SERVING_TABLES = ("events", "source_metrics")
 
 # Defaults of the report parameters.
@@ -448,15 +452,25 @@ def shape_metric_export(metrics: DataFrame, loaded_at: dt.datetime | str = DEFAU
     )
 
 
-def events_export(spark: SparkSession, data_dir: str, loaded_at: dt.datetime | str = DEFAULT_LOADED_AT) -> DataFrame:
-    """The whole events table shaped for the warehouse (see :func:`append_export` to load it)."""
-    return shape_event_export(_tables(data_dir).stored_events(spark), loaded_at)
+def load_export(shaped: DataFrame, target: str) -> DataFrame:
+    """Append to the warehouse table at ``target``, log the number of rows, and return the table."""
+    rows = append_export(shaped, target)
+    log.info("Loaded %d rows into %s", rows, target)
+    return shaped.sparkSession.read.parquet(target) if rows else shaped
+
+
+def events_export(spark: SparkSession, data_dir: str, loaded_at: dt.datetime | str = DEFAULT_LOADED_AT,
+                  target: str | None = None) -> DataFrame:
+    """Append the whole events table to the warehouse table at ``target``, by default a new one; return the table."""
+    return load_export(shape_event_export(_tables(data_dir).stored_events(spark), loaded_at),
+                       target or new_run_dir(spark, "events-export"))
 
 
 def source_metrics_export(spark: SparkSession, data_dir: str,
-                          loaded_at: dt.datetime | str = DEFAULT_LOADED_AT) -> DataFrame:
-    """The source metrics table shaped for the warehouse."""
-    return shape_metric_export(_tables(data_dir).stored_metrics(spark), loaded_at)
+                          loaded_at: dt.datetime | str = DEFAULT_LOADED_AT, target: str | None = None) -> DataFrame:
+    """Append the source metrics table to the warehouse table at ``target``, by default a new one; return the table."""
+    return load_export(shape_metric_export(_tables(data_dir).stored_metrics(spark), loaded_at),
+                       target or new_run_dir(spark, "metrics-export"))
 
 
 def append_export(shaped: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> int:

@@ -32,7 +32,7 @@ def normalize_kafka(df: DataFrame) -> DataFrame:
 
 
 def kafka_records(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
-                  starting_offsets: str = "earliest", stream: bool = True,
+                  starting_offsets: str = "earliest", stream: bool = True, max_offsets_per_trigger: int = 10_000_000,
                   options: dict | None = None) -> DataFrame:
     """Subscribe to a Kafka topic (needs the spark-sql-kafka package on the classpath).
 
@@ -47,6 +47,8 @@ def kafka_records(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
+    if stream:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return normalize_kafka(reader.load())
@@ -65,15 +67,20 @@ def _as_stream_path(path: str) -> str:
     return path
 
 
-def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: str = "1g") -> DataFrame:
     """Topic records from a folder of Parquet dumps (or one dump file), as a stream.
 
     Each new file is picked up once; the checkpoint remembers which files were
-    processed, so a restarted query resumes without loss or double reads.
+    processed, so a restarted query resumes without loss or double reads. A
+    micro-batch takes files up to a number or, without one, a size, so that a long
+    history is not one batch.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(_as_stream_path(path))
 
 

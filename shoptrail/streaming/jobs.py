@@ -8,18 +8,17 @@ restart resumes from the recorded offsets without loss or double writes.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoptrail.functions.formatting import utc_hour
 from shoptrail.operators import prepare as prep
-from shoptrail.schema import DEFAULT_TOPIC, DELIVERY_ORDER, WIRE_FIELDS
-from shoptrail.streaming.sinks import EventsUpsertSink, MetricsSnapshotSink, RejectCounter
+from shoptrail.schema import DEFAULT_TOPIC, WIRE_FIELDS
+from shoptrail.streaming.sinks import EventsUpsertSink, FirstDeliverySink, MetricsSnapshotSink, RejectCounter
 
 
 @dataclass(frozen=True)
@@ -39,16 +38,44 @@ DRAIN = Trigger(available_now=True)
 
 
 def await_all(queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
-    """Wait for queries started with ``availableNow`` to finish; re-raise any failure."""
+    """Wait for queries started with ``availableNow`` to finish; one that fails ends the others and is raised.
+
+    There is no time limit unless the caller sets one.
+    """
+    until = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    try:
+        while running := [q for q in queries if q.isActive]:
+            running[0].awaitTermination(1)
+            _raise_failure(queries)
+            if until is not None and time.monotonic() > until:
+                raise TimeoutError(f"streaming query {running[0].name or running[0].id} did not finish in time")
+        _raise_failure(queries)
+    finally:
+        _stop(queries)
+
+
+def await_any(queries: list[StreamingQuery]) -> None:
+    """Keep a job of continuous queries running until any of them ends, then end the others."""
+    try:
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(1)
+        _raise_failure(queries)
+    finally:
+        _stop(queries)
+
+
+def _raise_failure(queries: list[StreamingQuery]) -> None:
     for query in queries:
-        finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
-        if finished is False:
-            query.stop()
-            raise TimeoutError(f"streaming query {query.name or query.id} did not finish in time")
         if query.exception() is not None:
             raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def _stop(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        if query.isActive:
+            query.stop()
+
+
 def start_raw_ingest(records: DataFrame, table_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
                      trigger: Trigger = DRAIN) -> StreamingQuery:
     """Validate records with the raw rule and upsert them into the events table."""
@@ -58,8 +85,8 @@ def start_raw_ingest(records: DataFrame, table_path: str, checkpoint: str, topic
 
 
 def start_metrics_ingest(records: DataFrame, table_path: str, checkpoint_root: str, topic: str = DEFAULT_TOPIC,
-                         trigger: Trigger = DRAIN) -> list[StreamingQuery]:
-    """Keep running count and revenue per source; count rejected records per batch.
+                         trigger: Trigger = DRAIN, base: DataFrame | None = None) -> list[StreamingQuery]:
+    """Keep running count and revenue per source, on top of ``base``; count rejected records per batch.
 
     The totals are Structured Streaming state (partial aggregation before the
     state store, shuffle on ``source``); complete output mode hands all totals
@@ -72,7 +99,7 @@ def start_metrics_ingest(records: DataFrame, table_path: str, checkpoint_root: s
     )
     totals_writer = (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(MetricsSnapshotSink(table_path))
+        .foreachBatch(MetricsSnapshotSink(table_path, base))
         .option("checkpointLocation", f"{checkpoint_root}/totals")
     )
     rejects_writer = (
@@ -93,58 +120,37 @@ def start_typed_preview(records: DataFrame, sink_path: str, checkpoint: str, top
     return trigger.apply(writer).start()
 
 
-_FIRST_COLUMNS = [*WIRE_FIELDS, "partition_id", "msg_offset", "publish_time"]
-FIRST_DELIVERY_SCHEMA = (
-    "event_id string, user_id string, event_type string, product_id string, price double, "
-    "event_time timestamp, source string, partition_id int, msg_offset bigint, publish_time timestamp"
-)
-
-
-def _keep_first_delivery(key, batches, state: GroupState):
-    """Emit the earliest delivery of an event id once; later deliveries find the state set."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        candidates = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-        best = candidates.sort_values(list(DELIVERY_ORDER), kind="mergesort").head(1)
-    if best is not None and len(best):
-        state.update((True,))
-        yield best[_FIRST_COLUMNS]
+FIRST_COLUMNS = [*WIRE_FIELDS, "partition_id", "msg_offset", "publish_time"]
 
 
 def start_first_delivery(records: DataFrame, sink_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
                          trigger: Trigger = DRAIN) -> StreamingQuery:
     """Pass each raw-valid event id through once, at its earliest delivery.
 
-    State per event id (a seen flag) lives in the state store and survives
-    restarts through the checkpoint. Within a micro-batch the earliest
-    delivery (publish time, partition, offset) is chosen, streaming over the
-    group's Arrow batches so only one candidate row is held at a time.
+    The ids that passed are the table itself, so no state is kept per id.
     """
     prepared = prep.prepare_events(records, topic, keep=("partition_id", "msg_offset", "publish_time"))
-    valid = prep.type_event_time(prep.valid_raw_events(prepared)).select(*_FIRST_COLUMNS)
-    firsts = valid.groupBy("event_id").applyInPandasWithState(
-        _keep_first_delivery, FIRST_DELIVERY_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = firsts.writeStream.outputMode("append").format("parquet").option("path", sink_path).option(
-        "checkpointLocation", checkpoint
-    )
+    valid = prep.type_event_time(prep.valid_raw_events(prepared)).select(*FIRST_COLUMNS)
+    writer = valid.writeStream.foreachBatch(FirstDeliverySink(sink_path, FIRST_COLUMNS)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
 def start_watermarked_hourly(records: DataFrame, sink_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
-                             watermark: str = "2 hours", trigger: Trigger = DRAIN) -> StreamingQuery:
+                             watermark: str = "2 hours", ahead: str = "1 hour", trigger: Trigger = DRAIN) -> StreamingQuery:
     """Hourly count and revenue per source by event time, each hour emitted once when final.
 
     Events older than the watermark (greatest event time seen minus
     ``watermark``) are dropped; an hour is written once the watermark passes
     its end, and its state is then evicted, so state stays bounded.
+
+    An event dated more than ``ahead`` after it was published would move the
+    watermark past events that are on time. Such events are set aside; the
+    query's progress reports their number as ``ahead`` of ``times``.
     """
-    prepared = prep.with_event_ts(prep.valid_metric_events(prep.prepare_events(records, topic, keep=())))
-    timed = prepared.where(F.col("event_ts").isNotNull()).withWatermark("event_ts", watermark)
+    prepared = prep.with_event_ts(prep.valid_metric_events(prep.prepare_events(records, topic, keep=("publish_time",))))
+    possible = F.col("event_ts") <= F.col("publish_time") + F.expr(f"interval {ahead}")
+    timed = (prepared.where(F.col("event_ts").isNotNull()).observe("times", F.count_if(~possible).alias("ahead"))
+             .where(possible).withWatermark("event_ts", watermark))
     hourly = timed.groupBy(F.window("event_ts", "1 hour").alias("w"), "source").agg(
         F.count(F.lit(1)).alias("event_count"), F.sum("price").alias("total_revenue")
     ).select("source", utc_hour(F.col("w.start")).alias("hour"), "event_count", "total_revenue")
