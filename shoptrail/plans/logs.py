@@ -158,3 +158,36 @@ def volume(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
 def monitor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Written rows per batch and their running total in each ingest log."""
     return volume(TableSet(data_dir).log_lines(spark))
+
+
+def batch_audit(recorded: DataFrame, lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Rows written and rejected per micro-batch as the sinks recorded them, next to the counts in the log.
+
+    A batch belongs to the run of the job whose start line precedes it. The log
+    names rejected rows only where there are some, so no line means 0.
+    """
+    parsed = parsed_lines(lines)
+    started = F.when((F.col("level") == "INFO") & F.col("message").rlike(START_LINE), F.regexp_extract("message", START_LINE, 2))
+    runs = neighbour_value(parsed.select(*_LINE_KEY, started.alias("_app")), _FILE, "line_no", "_app", "app_id", block_size=block_size)
+    events = batch_events(lines).where("kind <> 'write_failed'").join(runs.select(*_LINE_KEY, "app_id"), list(_LINE_KEY))
+    key = ["host", "job", "app_id", "batch_id"]
+
+    def last(wanted: F.Column, name: str) -> F.Column:
+        return F.max_by("row_count", F.when(wanted, F.col("line_no"))).alias(name)
+
+    wrote = F.col("kind").startswith("wrote")
+    logged = events.withColumnRenamed("logger", "job").groupBy(*key).agg(last(wrote, "log_written"), last(~wrote, "log_rejected"))
+    sinks = recorded.distinct().groupBy(*key).agg(
+        F.max(F.when(F.col("sink") == "write", F.col("row_count"))).alias("rows_written"),
+        F.max(F.when(F.col("sink") == "reject", F.col("row_count"))).alias("rows_rejected"))
+    counts = ["rows_written", "rows_rejected", "log_written", "log_rejected"]
+    both = sinks.unionByName(logged, allowMissingColumns=True).groupBy(*key).agg(*[F.max(c).alias(c) for c in counts])
+    both = both.withColumn("log_rejected", F.coalesce("log_rejected", F.lit(0).cast("bigint")))
+    same = (F.col("rows_written") == F.col("log_written")) & (F.col("rows_rejected") == F.col("log_rejected"))
+    return both.select(*key, *counts, F.coalesce(same, F.lit(False)).alias("agrees"))
+
+
+def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sinks' own counts of every live micro-batch, checked against the log."""
+    tables = TableSet(data_dir)
+    return batch_audit(tables.read(spark, "sink_audit"), tables.log_lines(spark))

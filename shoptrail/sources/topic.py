@@ -68,7 +68,7 @@ def _as_stream_path(path: str) -> str:
 
 
 def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                        max_bytes_per_trigger: str = "1g") -> DataFrame:
+                        max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Topic records from a folder of Parquet dumps (or one dump file), as a stream.
 
     Each new file is picked up once; the checkpoint remembers which files were
@@ -80,7 +80,7 @@ def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(_as_stream_path(path))
 
 
