@@ -52,12 +52,20 @@ def _sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
 
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
     """The most frequent shingles, least frequent first; at most ``FREQUENT_SHINGLES``."""
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        shingle, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+        return pa.RecordBatch.from_pydict({"shingle": shingle[n > 2].view(np.int64), "n": n[n > 2]})
+
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, size = [], 0
         for batch in batches:
-            every = [hashes for _, _, hashes, _ in _sets(batch.column("text"))]
-            shingle, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *every]), return_counts=True)
-            often = n > 2
-            yield pa.RecordBatch.from_pydict({"shingle": shingle[often].view(np.int64), "n": n[often]})
+            for _, _, hashes, _ in _sets(batch.column("text")):
+                sets.append(hashes)
+                size += len(hashes)
+                if size > 2 * CHUNK_SHINGLES:
+                    yield repeated(sets)
+                    sets, size = [], 0
+        yield repeated(sets)
 
     found = (texts.select("text").mapInArrow(counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= FREQUENT_FROM).orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES))
