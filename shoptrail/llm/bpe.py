@@ -54,6 +54,12 @@ def word_splitter(vocabulary: str) -> Callable[[str], list[str]]:
     return split
 
 
+def _load(vocabulary: str) -> Tokenizer:
+    """The tokenizer, without threads of its own: Spark already runs a task on every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(vocabulary)
+
+
 def _packed(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     """Ids of each word as little-endian unsigned 32-bit integers."""
     encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -90,7 +96,7 @@ def word_table(docs: DataFrame, vocabulary: str, rows: int = TABLE_WORDS) -> dic
         return pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer = _load(vocabulary)
         for batch in batches:
             ids = _packed(tokenizer, batch.column("word").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], names=["word", "ids"])
@@ -104,7 +110,7 @@ def word_table(docs: DataFrame, vocabulary: str, rows: int = TABLE_WORDS) -> dic
 
 def _encoder(vocabulary: str, table: Broadcast) -> Step:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, tokenizer, known = word_splitter(vocabulary), Tokenizer.from_str(vocabulary), dict(table.value)
+        split, tokenizer, known = word_splitter(vocabulary), _load(vocabulary), dict(table.value)
         for batch in batches:
             start = 0
             for texts in _text_batches(batch.column("text")):
