@@ -63,29 +63,30 @@ def _hex(bits: np.ndarray) -> pa.Array:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by block and id; the last of each block only serves the one before it."""
+    """Rows come sorted by block and id; those that end a block only serve the one before them."""
     held: list[tuple] = []
 
     def compared(rows: list[tuple]) -> pa.RecordBatch:
-        own = [text for _, _, text in rows]
-        use = [i for i in range(len(rows) - 1) if rows[i][0] == rows[i + 1][0]]
+        own = [text for _, _, _, text in rows]
+        use = [i for i in range(len(rows) - 1) if rows[i][0] == rows[i + 1][0] and not rows[i][1]]
         edited = [own[i][:len(own[i]) - len(own[i]) // 2] + own[i + 1][:len(own[i]) // 2] for i in use]
         prints, changed = fingerprints(pa.array(own, pa.large_string())), fingerprints(pa.array(edited, pa.large_string()))
         at = np.array(use, dtype=np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array([rows[i][1] for i in use], pa.int64()), pa.array([len(own[i]) for i in use], pa.int64()),
+            [pa.array([rows[i][2] for i in use], pa.int64()), pa.array([len(own[i]) for i in use], pa.int64()),
              pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited], pa.string()),
              _hex(prints[at]), _hex(changed), pa.array(likeness(prints[at], changed)), pa.array(likeness(prints[at], prints[at + 1]))],
             names=[part.split()[0] for part in _COMPARED.split(", ")])
 
     size = 0
     for batch in batches:
-        for block, doc, text in zip(batch.column("block"), batch.column("doc_id"), batch.column("text"), strict=True):
-            held.append((block.as_py(), doc.as_py(), text.as_py() or ""))
-            size += len(held[-1][2])
+        for row in zip(*(batch.column(c) for c in ("block", "ends", "doc_id", "text")), strict=True):
+            block, ends, doc, text = (value.as_py() for value in row)
+            held.append((block, ends, doc, text or ""))
+            size += len(held[-1][3])
             if size > 4_000_000:
                 yield compared(held)
-                held, size = held[-1:], len(held[-1][2])
+                held, size = held[-1:], len(held[-1][3])
     if len(held) > 1:
         yield compared(held)
 
@@ -111,7 +112,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     dealt = docs.select("doc_id", "text", "place", F.explode(F.array(
         F.struct(block.alias("block"), F.lit(False).alias("ends")), F.struct(also.alias("block"), F.lit(True).alias("ends")))).alias("to"))
     return (dealt.where("to.block is not null").select("doc_id", "text", "place", "to.*")
-            .repartition("block").sortWithinPartitions("block", "ends", "place").select("doc_id", "text", "block")
+            .repartition("block").sortWithinPartitions("block", "ends", "place").select("doc_id", "text", "block", "ends")
             .mapInArrow(_compare, _COMPARED))
 
 
