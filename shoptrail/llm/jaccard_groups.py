@@ -337,9 +337,19 @@ def _counts_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that a similar one with a smaller ``doc_id`` stands for."""
+    """``docs`` without the documents that a similar one with a smaller ``doc_id`` stands for.
+
+    Of rows that repeat both id and text one stays. Rows without a ``doc_id`` all stay.
+    """
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "repeated-ids")
+    docs.groupBy(F.col("doc_id").alias("again_id__")).count().where("count > 1 and again_id__ is not null").select("again_id__").write.parquet(folder)
+    again = spark.read.parquet(folder)
     copies = near_duplicates(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("copy_id__")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id__"], "left_anti")
+    single = docs.join(again, docs["doc_id"] == again["again_id__"], "left_anti")
+    repeated = docs.join(again, docs["doc_id"] == again["again_id__"], "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = single.unionByName(repeated)
+    return kept.join(copies, kept["doc_id"] == copies["copy_id__"], "left_anti")
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

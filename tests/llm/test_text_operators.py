@@ -7,6 +7,7 @@ import re
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoptrail.llm import bpe, components, decontamination, jaccard_groups, language_model, repeated_passages, simhash, toxicity
@@ -129,6 +130,21 @@ def test_edited_copies_and_search_by_radius(spark):
     assert sorted((int(r.fingerprint, 16), r.distance) for r in near) == [(0, 0), (1, 1), (7 << 60, 3), (1 << 127, 1)]
 
 
+def test_repeated_ids_are_fingerprinted_once_a_row(spark):
+    rows = [(i % 12 or None, f"text {i} of some words") for i in range(60)]
+    found = simhash.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in found) == sorted(i or 0 for i, _ in rows)
+
+
+def test_one_of_each_group_of_copies_and_of_repeated_rows_stays(spark):
+    one, other = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
+    rows = [(1, one), (1, one), (2, one), (3, other), (3, other), (4, None), (4, None), (None, "x"), (None, "x"), (5, "x y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("copy_id", F.lit(7))
+    kept = jaccard_groups.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "x"), (0, "x"), (1, one), (3, other), (4, ""), (5, "x y")]
+
+
 def test_language_model_prefers_text_that_others_share(spark):
     common = "the cat sat on the mat and the dog sat on the rug"
     docs = spark.createDataFrame([(1, common), (2, common), (3, "rug mat dog cat on on and and"), (4, None), (5, ""), (None, common)], "doc_id long, text string")
