@@ -1,10 +1,12 @@
 """Text operators against brute force over small rows; the texts are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import struct
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,6 +155,31 @@ def test_language_model_prefers_text_that_others_share(spark):
     assert found[1].log_score == found[2].log_score > found[3].log_score
 
 
+def test_language_model_tells_all_words_apart(spark):
+    """More distinct words than have shared counts; all texts are made up for the test."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(60):
+        text = [f"rare{rng.randrange(90_000)}" for _ in range(2500)] + [f"w{rng.randrange(900)}" for _ in range(500)]
+        rng.shuffle(text)
+        rows.append((i, text + [f"rare{k + j}" for k in (7, 7, 50 * (i // 3)) for j in range(9)]))
+    rows.append((60, [f"nowhere{k % 150}" for k in range(200)]))
+    word, pair = Counter(), Counter()
+    for _, text in rows:
+        word.update(["", *text])
+        pair.update(zip(["", *text], text))
+    assert len(word) > language_model.SHARED_WORDS + 5000
+    total, expected = sum(word.values()) - word[""], {}
+    for i, text in rows:
+        own, uses = Counter(text), Counter(zip(["", *text], text))
+        expected[i] = sum(n * math.log((pair[v, w] - n) / (word[v] - n) if pair[v, w] > n else 0.4 * max(word[w] - own[w], 0.5) / total)
+                          for (v, w), n in uses.items()) / len(text)
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id long, text string")
+    found = {r.doc_id: r.log_score for r in language_model.score_documents(docs).collect()}
+    assert found == pytest.approx(expected)
+    assert min(found, key=found.get) == 60
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     for frame in (jaccard_groups.near_duplicates(docs), repeated_passages.remove_repeated(docs), bpe.round_trip(docs, bpe.tokenizer_file()),
