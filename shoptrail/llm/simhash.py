@@ -19,8 +19,9 @@ from shoptrail.llm.words import PUNCTUATION, find_words, mix, text_slices, windo
 from shoptrail.session import new_run_dir
 
 BITS = 128
-#: Bits in which fingerprints of near copies may differ.
-RADIUS = 3
+#: Bits in which fingerprints of near copies may differ. Of different texts that share three quarters of
+#: their five-word sequences, half differ in 12 bits or more, and one in twenty in more than 17.
+RADIUS = 18
 _TERMS_AT_ONCE = 1 << 17
 #: The bits of each byte as eight counters of one byte each, so that up to 255 terms are added eight bits at a time.
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
@@ -116,25 +117,58 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
             .mapInArrow(_compare, _COMPARED))
 
 
+def _halves(column: pa.Array) -> np.ndarray:
+    """Hexadecimal fingerprints as two rows of 64-bit numbers."""
+    return np.frombuffer(bytes.fromhex("".join(column.to_pylist())), np.uint64).reshape(-1, 2).T
+
+
+def _near(queries: np.ndarray, prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the places of the fingerprints within the radius and their distances."""
+    left, right = np.ascontiguousarray(prints)
+    for first, second in queries.T:
+        some = np.flatnonzero(np.bitwise_count(left ^ first) <= radius)
+        distance = np.bitwise_count(left[some] ^ first) + np.bitwise_count(right[some] ^ second)
+        yield some[distance <= radius], distance[distance <= radius]
+
+
+def _compare_all(queries: DataFrame, prints: DataFrame, radius: int, count: bool) -> DataFrame:
+    """Compare every query with every fingerprint; the queries are shared with all tasks.
+
+    At a radius of this size, near fingerprints need not agree in any block of bits
+    that is long enough to look them up by.
+    """
+    asked = queries.where("fingerprint is not null").select("fingerprint").distinct().toArrow().column("fingerprint")
+    shared = queries.sparkSession.sparkContext.broadcast((asked.to_pylist(), _halves(asked)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, halves = shared.value
+        total = np.zeros(len(names), np.int64)
+        for batch in batches:
+            column = batch.column("fingerprint")
+            for i, (places, distance) in enumerate(_near(halves, _halves(column), radius)):
+                total[i] += len(places)
+                if len(places) and not count:
+                    yield pa.RecordBatch.from_pydict({"query": [names[i]] * len(places), "fingerprint": column.take(pa.array(places)),
+                                                      "distance": distance.astype(np.int32)})
+        if count:
+            found = np.flatnonzero(total)
+            yield pa.RecordBatch.from_pydict({"query": pa.array([names[i] for i in found], pa.string()), "n_near": total[found]})
+
+    schema = "query string, n_near long" if count else "query string, fingerprint string, distance int"
+    return prints.where("fingerprint is not null").select("fingerprint").mapInArrow(compare, schema)
+
+
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Pairs ``(query, fingerprint, distance)`` of fingerprints that differ in at most ``radius`` bits.
 
-    Both frames hold distinct hexadecimal ``fingerprint``s. With one block of bits
-    more than may differ, two near fingerprints agree in some whole block, so one
-    table for each block, keyed by its bits, finds them all. Nulls match nothing.
+    Both frames hold distinct hexadecimal ``fingerprint``s. Nulls match nothing.
     """
-    digits = BITS // 4
-    edges = [digits * i // (radius + 1) for i in range(radius + 2)]
+    return _compare_all(queries, prints, radius, count=False)
 
-    def tables(frame: DataFrame, name: str) -> DataFrame:
-        keys = [F.struct(F.lit(i).alias("block"), F.substring("fingerprint", a + 1, b - a).alias("bits"))
-                for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
-        return frame.select(F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("key")).select(name, "key.*")
 
-    distance = sum(F.bit_count(F.conv(F.substring("query", at, 8), 16, 10).cast("long").bitwiseXOR(
-        F.conv(F.substring("fingerprint", at, 8), 16, 10).cast("long"))) for at in range(1, digits + 1, 8))
-    return (tables(queries, "query").join(tables(prints, "fingerprint"), ["block", "bits"])
-            .select("query", "fingerprint", distance.alias("distance")).where(F.col("distance") <= radius).distinct())
+def count_within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """How many rows of ``prints`` lie within the radius of each distinct query: ``(query, n_near)``."""
+    return _compare_all(queries, prints, radius, count=True).groupBy("query").agg(F.sum("n_near").alias("n_near"))
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -147,7 +181,5 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     compare_with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet")).write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
     asked = F.col("doc_id") % 100 == 0
-    copies = prints.groupBy("fingerprint").agg(F.count("*").alias("copies"))
-    near = (within_radius(prints.where(asked).select("fingerprint").distinct(), copies.select("fingerprint"))
-            .join(copies, "fingerprint").groupBy("query").agg(F.sum("copies").alias("n_near")))
+    near = count_within_radius(prints.where(asked), prints)
     return prints.join(near, (prints["fingerprint"] == near["query"]) & asked, "left").drop("query")

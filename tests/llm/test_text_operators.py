@@ -8,6 +8,8 @@ import re
 import struct
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -128,10 +130,26 @@ def test_edited_copies_and_search_by_radius(spark):
         assert (found[i].n_chars, found[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
     assert found[5].fingerprint == found[7].fingerprint and found[5].near_next == 1
     prints = spark.createDataFrame([(f"{v:032x}",) for v in (0, 1, 7 << 60, 15 << 90, 1 << 127)], "fingerprint string")
-    near = simhash.within_radius(prints.limit(1), prints).collect()
+    near = simhash.within_radius(prints.limit(1), prints, radius=3).collect()
     assert sorted((int(r.fingerprint, 16), r.distance) for r in near) == [(0, 0), (1, 1), (7 << 60, 3), (1 << 127, 1)]
 
 
+def test_search_finds_edited_copies(spark):
+    """Texts of made-up words, each with a copy in which three words differ."""
+    rng = random.Random(8)
+    texts = [[f"w{rng.randrange(5000)}" for _ in range(200)] for _ in range(40)]
+    copies = [[f"new{i}" if i in (20, 90, 160) else w for i, w in enumerate(text)] for text in texts]
+    bits = simhash.fingerprints(pa.array([" ".join(text) for text in texts + copies]))
+    prints = [row.tobytes().hex() for row in np.packbits(bits, axis=1)]
+    frame = lambda some: spark.createDataFrame([(p,) for p in some], "fingerprint string")
+    found = {(r.query, r.fingerprint) for r in simhash.within_radius(frame(prints[:40]), frame(prints)).collect()}
+    same = {(p, p) for p in prints[:40]}
+    edited = set(zip(prints[:40], prints[40:]))
+    assert same <= found <= same | edited and len(found & edited) >= 38
+    counts = simhash.count_within_radius(frame(prints[:40]), frame(prints)).collect()
+    assert {r.query: r.n_near for r in counts} == Counter(query for query, _ in found)
+
+
 def test_repeated_ids_are_fingerprinted_once_a_row(spark):
     rows = [(i % 12 or None, f"text {i} of some words") for i in range(60)]
     found = simhash.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
