@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Path steps of a URL that a list entry may name after the host.
-PATH_STEPS = 2
 _HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 _PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*/([^?#]*)"
 
@@ -29,13 +27,13 @@ def entry_intervals(entries: DataFrame) -> DataFrame:
 
 
 def url_patterns(url: Column) -> Column:
-    """Every pattern that would match a URL: its host, each parent domain, and the host with its first path steps."""
+    """Every pattern that would match a URL: its host, each parent domain, and the host with each beginning of its path."""
     host = F.lower(F.regexp_extract(url, _HOST, 1))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     steps = F.filter(F.split(F.lower(F.regexp_extract(url, _PATH, 1)), "/"), lambda s: s != "")
-    paths = F.transform(F.sequence(F.lit(0), F.lit(PATH_STEPS)),
+    paths = F.transform(F.sequence(F.lit(0), F.size(steps)),
                         lambda i: F.concat_ws("/", host, F.slice(steps, 1, i)))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths)))
 

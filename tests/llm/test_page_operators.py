@@ -72,3 +72,13 @@ def test_lists_count_as_they_stood_at_fetch_time(spark):
     found = {r.page_id: r for r in url_lists.filter_captures(frame.unionByName(frame), entries).collect()}
     assert {i: found[i].lists for i in found} == {c[0]: c[3] for c in captures}
     assert all(r.blocked == bool(r.lists) for r in found.values())
+
+
+def test_lists_may_name_single_pages_at_any_depth(spark):
+    day = datetime.datetime(2025, 1, 1)
+    entries = spark.createDataFrame([("spam", f"site.example/{path}", day, True) for path in ("a/b/c/page.html", "x/y/z")],
+                                    "list_name string, pattern string, changed_at timestamp, listed boolean")
+    urls = {"http://site.example/a/b/c/page.html?q=1": True, "http://site.example/a/b/c/other.html": False, "http://site.example/a/b/c": False,
+            "http://site.example/x/y/z/1/2/3/4": True, "http://site.example/": False}
+    captures = spark.createDataFrame([(i, url, day) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    assert {r.url: r.blocked for r in url_lists.filter_captures(captures, entries).collect()} == urls
