@@ -30,7 +30,7 @@ NEW_STRETCH_COST = 3.0
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose text is never shown as part of an article.
-HIDDEN = frozenset("head title script style noscript template svg iframe object select textarea button math canvas audio video".split())
+HIDDEN = frozenset("head title script style noscript template svg iframe select textarea button".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _NAMES = re.compile(r"[a-z]+")

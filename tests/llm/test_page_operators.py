@@ -5,6 +5,7 @@ import hashlib
 import io
 import zipfile
 
+import numpy as np
 import pytest
 
 from shoptrail.llm import archives, main_text, url_lists
@@ -58,6 +59,13 @@ def test_main_text_of_layouts_and_odd_pages(spark):
     assert found[1].n_chars == len(found[1].text) and found[2].text == found[3].text == "" and len(found) == 4
 
 
+def test_formulas_and_text_in_place_of_media_are_kept():
+    html = "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>" + "".join(f"<p><{t}>In place of {t}.</{t}></p>" for t in ("object", "audio", "video", "canvas"))
+    page = main_text.PageTree(f"<article>{html}<script>x()</script></article>")
+    assert page.main_text(np.full(len(page.tags), 20.0)).split("\n\n") == [
+        "So x=2 holds.", "In place of object.", "In place of audio.", "In place of video.", "In place of canvas."]
+
+
 def test_lists_count_as_they_stood_at_fetch_time(spark):
     day = lambda n: datetime.datetime(2025, 1, n)
     entries = spark.createDataFrame([
