@@ -63,3 +63,23 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
         .withColumn(out, F.col("_in") + F.col("_carry"))
         .drop("_blk", "_in", "_carry")
     )
+
+
+def total_in_order(df: DataFrame, order: Sequence[str], value: str, out: str, folder: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` up to and including each row, over the whole table in ``order``.
+
+    The rows are sorted into ranges, each range is added up by itself, and the total
+    of the ranges before it is added afterwards, so no task holds the whole table.
+    The sorted ranges are written below ``folder``, a new one, which keeps them as
+    they are if a task has to run again.
+    """
+    spark = df.sparkSession
+    df.orderBy(*order).withColumn("_range", F.spark_partition_id()).write.parquet(f"{folder}/ranges")
+    ranges = spark.read.schema(df.withColumn("_range", F.lit(0)).schema).parquet(f"{folder}/ranges")
+    # One row for each range.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_range").agg(F.sum(value).alias("_sum")).select(
+        "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranges.join(starts, "_range").withColumn(out, F.sum(value).over(within) + F.col("_start"))
+            .drop("_range", "_start"))
