@@ -20,7 +20,7 @@ from shoptrail.session import new_run_dir
 #: Each column is cut into 2 ** BITS ranges of about equally many documents.
 BITS = 4
 SHARDS = 16
-#: A shard consists of at least so many runs, and a run of at most about so many bytes of text. Each is a file.
+#: A shard consists of about so many runs at least, and a run of at most about so many bytes of text. Each is a file.
 RUNS_OF_SHARD, RUN_BYTES = 16, 128 << 20
 DIMENSIONS = ("source", "lang", "n_chars")
 _OWN = ("shard", "run", "slot")
@@ -91,8 +91,10 @@ def write_shards(docs: DataFrame, folder: str, dimensions: Sequence[str] = DIMEN
     curve = _on_curve(bits)(*codes)
 
     rows, total = measured.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(1))).first()
-    run_bytes = min(RUN_BYTES, -(-total // (RUNS_OF_SHARD * shards)))
-    placed = measured.select("tie", "size", curve.alias("curve"))
+    # A row counts half by its text and half as a row, so that no run has far more of either than the others.
+    mean = total // max(rows, 1)
+    run_bytes = min(RUN_BYTES, -(-2 * total // (RUNS_OF_SHARD * shards)))
+    placed = measured.select("tie", (F.col("size") + mean).alias("size"), curve.alias("curve"))
     # At most 2 ** (bits * dimensions) places; one with more text than a run holds is cut into pieces.
     places = placed.groupBy("curve").agg(F.ceil(F.sum("size") / run_bytes).alias("pieces"))
     piece = F.pmod("tie", "pieces").alias("piece")
