@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 
 from shoptrail.functions import iso_local_text, money_label, read_event_time, read_price, read_whole_number
 from shoptrail.functions.formatting import seconds_between
+from shoptrail.operators.sequence import total_in_order
 from shoptrail.session import new_run_dir
 from shoptrail.sources import TableSet
 
@@ -165,24 +166,21 @@ def source_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("source", F.inline(points))
 
 
-def filter_options(events: DataFrame) -> DataFrame:
+def filter_options(events: DataFrame, folder: str) -> DataFrame:
     """``All`` at position 0, then the distinct non-NULL sources in code point order.
 
-    The distinct sources are few (they label a drop-down), so numbering them
-    in one sorted partition is cheap; the distinct step itself is combined
-    per map task.
+    Sources are unvalidated text, so there may be many: they are numbered range by
+    range, which are written below ``folder``, a new one.
     """
-    distinct = events.where(F.col("source").isNotNull()).select("source").distinct()
-    numbered = distinct.select(
-        F.row_number().over(Window.orderBy("source")).cast("int").alias("position"), F.col("source").alias("option")
-    )
+    distinct = events.where(F.col("source").isNotNull()).select(F.col("source").alias("option")).distinct()
+    numbered = total_in_order(distinct.withColumn("one", F.lit(1)), ["option"], "one", "position", folder)
     first = distinct.sparkSession.range(1).select(F.lit(0).cast("int").alias("position"), F.lit("All").alias("option"))
-    return first.unionByName(numbered)
+    return first.unionByName(numbered.select(F.col("position").cast("int").alias("position"), "option"))
 
 
 def source_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choices of the source filter over the stored events table."""
-    return filter_options(_tables(data_dir).stored_events(spark))
+    return filter_options(_tables(data_dir).stored_events(spark), new_run_dir(spark, "source-options"))
 
 
 EVENTS_BY_SOURCE_SQL = """

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.formatting import utc_hour
 from shoptrail.operators import prepare as prep
 from shoptrail.schema import DEFAULT_TOPIC, WIRE_FIELDS
-from shoptrail.streaming.sinks import EventsUpsertSink, FirstDeliverySink, MetricsSnapshotSink, RejectCounter
+from shoptrail.streaming.sinks import EventsUpsertSink, FirstDeliverySink, RunningTotalsSink
 
 
 @dataclass(frozen=True)
@@ -54,10 +54,16 @@ def await_all(queries: list[StreamingQuery], timeout_seconds: float | None = Non
         _stop(queries)
 
 
-def await_any(queries: list[StreamingQuery]) -> None:
-    """Keep a job of continuous queries running until any of them ends, then end the others."""
+def await_any(queries: list[StreamingQuery], until_caught_up: bool = False) -> None:
+    """Keep continuous queries running as one service: when any of them ends, end the others.
+
+    One that fails is raised. With ``until_caught_up`` the service also ends once no
+    query has records left to read.
+    """
     try:
         while all(q.isActive for q in queries):
+            if until_caught_up and all(q.status["message"] == "Waiting for data to arrive" for q in queries):
+                break
             queries[0].awaitTermination(1)
         _raise_failure(queries)
     finally:
@@ -77,37 +83,24 @@ def _stop(queries: list[StreamingQuery]) -> None:
 
 
 def start_raw_ingest(records: DataFrame, table_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
-                     trigger: Trigger = DRAIN) -> StreamingQuery:
+                     trigger: Trigger = DRAIN, audit_path: str | None = None) -> StreamingQuery:
     """Validate records with the raw rule and upsert them into the events table."""
     prepared = prep.prepare_events(records, topic)
-    writer = prepared.writeStream.foreachBatch(EventsUpsertSink(table_path)).option("checkpointLocation", checkpoint)
+    writer = prepared.writeStream.foreachBatch(EventsUpsertSink(table_path, audit_path)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
 def start_metrics_ingest(records: DataFrame, table_path: str, checkpoint_root: str, topic: str = DEFAULT_TOPIC,
-                         trigger: Trigger = DRAIN, base: DataFrame | None = None) -> list[StreamingQuery]:
+                         trigger: Trigger = DRAIN, base: DataFrame | None = None, audit_path: str | None = None) -> list[StreamingQuery]:
     """Keep running count and revenue per source, on top of ``base``; count rejected records per batch.
 
-    The totals are Structured Streaming state (partial aggregation before the
-    state store, shuffle on ``source``); complete output mode hands all totals
-    to the sink after every batch. A second query over the same source counts
-    metric-invalid records, as the totals query only sees valid ones.
+    The checkpoint holds the offsets and the running totals. Each batch is parsed and
+    combined once, which gives both its totals and its rejected records.
     """
-    prepared = prep.prepare_events(records, topic, keep=())
-    totals = prep.valid_metric_events(prepared).groupBy("source").agg(
-        F.count(F.lit(1)).alias("event_count"), F.sum("price").alias("total_revenue")
-    )
-    totals_writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(MetricsSnapshotSink(table_path, base))
-        .option("checkpointLocation", f"{checkpoint_root}/totals")
-    )
-    rejects_writer = (
-        prepared.writeStream.outputMode("append")
-        .foreachBatch(RejectCounter())
-        .option("checkpointLocation", f"{checkpoint_root}/rejects")
-    )
-    return [trigger.apply(totals_writer).start(), trigger.apply(rejects_writer).start()]
+    prepared = prep.prepare_events(records, topic, keep=("partition_id", "msg_offset"))
+    sink = RunningTotalsSink(table_path, f"{checkpoint_root}/running-totals", base, audit_path)
+    writer = prepared.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint_root}/offsets")
+    return [trigger.apply(writer).start()]
 
 
 def start_typed_preview(records: DataFrame, sink_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
