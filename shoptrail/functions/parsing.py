@@ -33,6 +33,29 @@ _ISO_TIME = (
 )
 
 
+# The JSON reader rewrites unquoted numbers (10.020 to 10.02, 1e3 to 1000.0). To keep
+# them as written they are read as text between two of this character, which Unicode
+# reserves for use inside programs.
+_MARK = "\ufdd0"
+
+# A number that may be rewritten: it has a fraction, an exponent, a sign or many digits, or is NaN or infinite.
+_REWRITABLE = r"[:\[,]\s*+(?:[-+NI]|[0-9]++[.eE]|[0-9]{10})"
+
+# What lies between two numbers outside of strings, then a number. Each match begins where the last one ended.
+_NEXT_NUMBER = (
+    r"""\G((?:[^"'\-+0-9NI]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+')*+)"""
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|NaN|[-+]?(?:INF|Infinity))(?=[\s,}\]])"
+)
+
+
+_FRAME = T.StructType([T.StructField("marked", T.BooleanType()), T.StructField("only", T.ArrayType(WIRE_SCHEMA)), T.StructField("end", T.BooleanType())])
+
+
+def _as_written(value: Column) -> Column:
+    """A value with its marked numbers as they stood in the payload."""
+    return F.regexp_replace(value, f'"?{_MARK}([^{_MARK}]*){_MARK}"?', "$1")
+
+
 def _null_wire_struct() -> Column:
     return F.struct(*[F.lit(None).cast("string").alias(name) for name in WIRE_FIELDS])
 
@@ -47,10 +70,17 @@ def _read_wire(value: Column) -> Column:
     text = value.cast("string")
     body = F.btrim(text, F.lit(_JSON_SPACE))
     is_object = F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}")
-    framed = F.when(is_object, F.concat(F.lit('{"only":['), text, F.lit('],"end":true}')))
-    read = F.from_json(framed, T.StructType([T.StructField("only", T.ArrayType(WIRE_SCHEMA)), T.StructField("end", T.BooleanType())]))
-    whole = F.transform(F.array(read), lambda r: F.when(r["end"] & (F.size(r["only"]) == 1), F.get(r["only"], F.lit(0))))
-    return F.get(whole, F.lit(0))
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    frame = lambda begin, body: F.concat(F.lit(begin), body, F.lit('],"end":true}'))
+    framed = F.when(is_object, F.when(text.rlike(_REWRITABLE), frame('{"marked":true,"only":[', marked)).otherwise(frame('{"only":[', text)))
+    read = F.from_json(framed, _FRAME)
+
+    def fields(found: Column) -> Column:
+        only = F.get(found["only"], F.lit(0))
+        written = F.struct(*[_as_written(only[name]).alias(name) for name in WIRE_FIELDS])
+        return F.when(found["end"] & (F.size(found["only"]) == 1), F.when(found["marked"] & only.isNotNull(), written).otherwise(only))
+
+    return F.get(F.transform(F.array(read), fields), F.lit(0))
 
 
 def is_wire_object(value: Column) -> Column:
@@ -63,7 +93,8 @@ def parse_wire(value: Column) -> Column:
 
     The value must be well-formed UTF-8 holding one JSON object. Keys match
     exactly; a missing key or JSON null gives NULL; strings keep their
-    unescaped text; numbers, booleans and nested values keep their JSON text.
+    unescaped text; numbers and booleans keep their JSON text as written, and so do
+    nested values but for the white space between their parts.
     Single-quoted strings and keys are accepted. Anything else (NULL, empty,
     malformed, non-UTF-8, arrays, scalars) gives a struct of seven NULLs.
     """
