@@ -1,9 +1,9 @@
-"""What users do in the shop: visits, the way from view to purchase, and carts left behind.
+"""What users do in the shop: visits, the way from view to purchase, carts left behind, and which sources bring them.
 
 All jobs start from the events table as the ingest keeps it (one row per event id,
 the latest delivery), so redelivered events count once. One user can hold a tenth of
-all events. No job sorts the events of a user: they are first combined, before and
-during the shuffle, into rows whose number time or products bound.
+all events. No task handles all events of a user: they are first combined into rows
+whose number time or products bound, or cut into blocks.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.sequence import DEFAULT_BLOCK_SIZE, neighbour_value, total_in_order
 from shoptrail.plans.serving import DEFAULT_AS_OF
-from shoptrail.plans.store import latest_versions
+from shoptrail.plans.store import latest_versions, merge_into_store
 from shoptrail.schema import DEFAULT_TOPIC
+from shoptrail.session import new_run_dir
 from shoptrail.sources import TableSet
 
 DEFAULT_GAP_SECONDS = 1800
 DEFAULT_WAIT_SECONDS = 86400
+DEFAULT_WINDOW_SECONDS = 7 * 86400
 _PAIR = ("user_id", "product_id")
 
 
@@ -104,3 +107,64 @@ def abandoned_carts(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEF
                     wait_seconds: int = DEFAULT_WAIT_SECONDS) -> DataFrame:
     """Products left in the cart, with the time, price and source of their last addition."""
     return carts_left(current_events(spark, data_dir), as_of, wait_seconds)
+
+
+def credit_sources(events: DataFrame, folder: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Purchases and revenue per source: of its own purchases, and of those to which it led the buyer first or last.
+
+    A purchase was led to by the buyer's views, of any product, in the ``window_seconds``
+    up to it, both ends included; without any it is credited to its own source. All views
+    and purchases are numbered by user and time. The last view stands nearest before the
+    purchase, the first one nearest after a mark set at the beginning of its window; both
+    are looked up block by block, however many events a user has. Numbered rows are
+    written below ``folder``.
+    """
+    span, at, kind = window_seconds * 1_000_000, F.unix_micros("event_time"), F.col("event_type")
+    view, bought = F.struct(at.alias("at"), "source"), kind == "purchase"
+    step = lambda rank, moment, seen: F.struct(moment.alias("at"), F.lit(rank).alias("rank"), seen.alias("view"))
+    none = F.lit(None).cast("struct<at:bigint,source:string>")
+    # At equal times a window's mark comes before the views and the purchase after them.
+    steps = F.when(bought, F.array(step(0, at - span, none), step(2, at, none))).when(kind == "view", F.array(step(1, at, view)))
+    rows = events.where(at.isNotNull()).select("user_id", "event_id", "price", "source", F.inline(steps), F.lit(1).alias("one"))
+    numbered = total_in_order(rows, ["user_id", "at", "rank", "event_id"], "one", "position", folder)
+    before = neighbour_value(numbered, ["user_id"], "position", "view", "last", block_size=block_size)
+    both = neighbour_value(before, ["user_id"], "position", "view", "first", following=True, block_size=block_size)
+    credit = lambda part, source: F.struct(F.lit(part).alias("part"), source.alias("credited"))
+    first = F.when(F.col("first.at") <= F.col("at") + span, F.col("first.source")).otherwise(F.col("source"))
+    last = F.when(F.col("last.at") >= F.col("at") - span, F.col("last.source")).otherwise(F.col("source"))
+    credits = F.when(F.col("rank") == 0, F.array(credit("first", first))).when(F.col("rank") == 2, F.array(credit("own", F.col("source")), credit("last", last)))
+    of = lambda part: F.col("part") == part
+    return both.select("price", F.inline(credits)).groupBy(F.col("credited").alias("source")).agg(*[
+        column for part, name in (("own", ""), ("first", "first_"), ("last", "last_")) for column in (
+            F.count_if(of(part)).alias(f"{name}purchases"), F.coalesce(F.sum(F.when(of(part), F.col("price"))), F.lit(0.0)).alias(f"{name}revenue"))])
+
+
+def revenue_attribution(spark: SparkSession, data_dir: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Revenue of purchases by their own source and by the sources that first and last led the buyer to the shop."""
+    return credit_sources(current_events(spark, data_dir), new_run_dir(spark, "attribution"), window_seconds)
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """How many users of each cohort had events in each later week.
+
+    A cohort is the source and the week (from Monday, UTC) of a user's first event. Events
+    are combined per user and week before the shuffle. Rows without user, source or time don't count.
+    """
+    # Day 4 of the epoch was a Monday.
+    week = F.floor((F.floor(F.unix_seconds("event_time") / 86400) - 4) / 7)
+    active = events.where("user_id IS NOT NULL AND source IS NOT NULL AND event_time IS NOT NULL").groupBy("user_id", week.alias("week")).agg(
+        F.min(F.struct("event_time", "event_id", "source", week.alias("week"))).alias("first"))
+    cohorts = (active.withColumn("first", F.min("first").over(Window.partitionBy("user_id")))
+               .groupBy("first.source", F.col("first.week").alias("began"), (F.col("week") - F.col("first.week")).cast("int").alias("weeks_later"))
+               .agg(F.count("*").alias("active_users")))
+    users = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("source", "began"))
+    return cohorts.withColumn("cohort_users", users).select(
+        "source", F.date_add(F.lit("1970-01-05").cast("date"), (F.col("began") * 7).cast("int")).alias("cohort_week"), "weeks_later", "cohort_users",
+        "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def user_retention_by_source(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Users per source and week of their first event, and how many came back in later weeks."""
+    tables = TableSet(data_dir)
+    return retention(merge_into_store(tables.stored_events(spark), tables.topic(spark), topic))

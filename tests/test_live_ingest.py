@@ -1,5 +1,6 @@
 """The live service, its audit, merged tables and restarts at recorded offsets. All messages are made up for the tests."""
 
+import datetime as dt
 import json
 import tempfile
 import time
@@ -117,3 +118,16 @@ def test_latest_start_and_replay(spark, scratch):
     assert {tuple(r) for r in totals.collect()} == {("web", 2, 6.0), ("app", 1, 1.0)} == {tuple(r) for r in streams.clean_replay(spark, scratch).collect()}
     differences = {r.source: (r.metric_count, r.events_count, r.count_diff) for r in streams.ingest_reconcile(spark, scratch).collect()}
     assert differences == {"web": (2, 1, 1), "app": (1, None, 1)}
+
+
+def test_lost_checkpoints_replace_only_what_is_seen(spark, scratch):
+    records_frame(spark, [row for rows in BATCHES for row in rows]).write.parquet(f"{scratch}/topic_messages.parquet")
+    spark.createDataFrame([("a", "bob", "view", None, 9.0, None, "web")],
+                          "event_id string, user_id string, event_type string, product_id string, price double, event_time timestamp, source string"
+                          ).write.parquet(f"{scratch}/stored_events.parquet")
+    spark.createDataFrame([("web", 10, 1.5), ("app", 7, 3.5), ("shop", None, None)], "source string, event_count long, total_revenue double").write.parquet(
+        f"{scratch}/stored_source_metrics.parquet")
+    totals = lambda seconds: {tuple(r) for r in streams.ingest_restart_lost_checkpoint(spark, scratch, BASE_TIME + dt.timedelta(seconds=seconds)).collect()}
+    assert totals(3) == {("web", 1, 5.0), ("app", 1, 1.0), ("shop", None, None)}
+    assert totals(4) == {("web", 10, 1.5), ("app", 1, 1.0), ("shop", None, None)}
+    assert totals(99) == {("web", 10, 1.5), ("app", 7, 3.5), ("shop", None, None)}

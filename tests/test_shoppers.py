@@ -83,6 +83,32 @@ def test_carts_left(spark, events):
     _same(shoppers.carts_left(spark.createDataFrame(events, EVENTS), as_of, wait).collect(), expected)
 
 
-def test_no_events(spark):
+@pytest.mark.parametrize("window, block", [(6000, 50), (0, 1 << 16)])
+def test_credited_sources(spark, events, scratch, window, block):
+    totals = defaultdict(lambda: [0, 0.0] * 3)
+    for e in (e for e in events if e[2] == "purchase" and e[5]):
+        led = sorted((v[5], v[0], v[6]) for v in events if v[2] == "view" and v[5] and v[1] == e[1] and 0 <= (e[5] - v[5]).total_seconds() <= window)
+        for at, source in enumerate((e[6], led[0][2] if led else e[6], led[-1][2] if led else e[6])):
+            totals[source][2 * at] += 1
+            totals[source][2 * at + 1] += e[4]
+    found = shoppers.credit_sources(spark.createDataFrame(events, EVENTS), scratch, window, block).collect()
+    _same(found, [(source, *counts) for source, counts in totals.items()])
+
+
+def test_retention(spark, events):
+    spread = [(*e[:5], e[5] and e[5] + dt.timedelta(days=int(e[0]) % 40), e[6] if i % 30 else None) for i, e in enumerate(events)]
+    monday = lambda e: (e[5] - dt.timedelta(days=e[5].weekday())).date()
+    known, firsts, weeks = [e for e in spread if e[5] and e[6]], {}, defaultdict(set)
+    for e in sorted(known, key=lambda e: (e[5], e[0])):
+        firsts.setdefault(e[1], (e[6], monday(e)))
+        weeks[e[1]].add(monday(e))
+    active, size = Counter(), Counter(firsts.values())
+    active.update((*firsts[user], (week - firsts[user][1]).days // 7) for user in weeks for week in weeks[user])
+    expected = [(s, began, later, size[s, began], n, n / size[s, began]) for (s, began, later), n in active.items()]
+    _same(shoppers.retention(spark.createDataFrame(spread, EVENTS)).collect(), expected)
+
+
+def test_no_events(spark, scratch):
     none = spark.createDataFrame([], EVENTS)
+    assert shoppers.credit_sources(none, scratch).count() == shoppers.retention(none).count() == 0
     assert [f(none).count() for f in (shoppers.sessions, shoppers.purchase_funnel, shoppers.carts_left)] == [0, 0, 0]
