@@ -4,7 +4,7 @@ Each block element is described by its subtree (amount and density of text, shar
 of links, paragraphs), its names, its depth and its place among its siblings. The
 trees say how likely it belongs to the article. Elements are then decided together,
 from the leaves up and back down: nothing inside a discarded element can be kept,
-and each separate stretch of main text has to pay for its own beginning.
+and each separate stretch of main text, and each gap in one, has to pay for its beginning.
 """
 
 from __future__ import annotations
@@ -23,14 +23,19 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.page_layouts import CONTENT_NAMES, OTHER_NAMES, labelled_page
 
-TRAINING_PAGES, TREES, DEPTH = 300, 6, 4
-#: Log-odds that a further stretch of main text must bring.
-NEW_STRETCH_COST = 3.0
+TRAINING_PAGES, TREES, DEPTH = 600, 12, 5
+#: Pages are judged together up to about so many characters.
+CHARS_AT_ONCE = 1 << 21
+#: Log-odds that a further stretch of main text must bring, and that speak for a gap within one.
+NEW_STRETCH_COST, GAP_COST = 3.0, 1.2
 #: Elements that end a block of text.
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose text is never shown as part of an article.
-HIDDEN = frozenset("head title script style noscript template svg iframe select textarea button".split())
+HIDDEN = frozenset("title script style noscript template iframe select textarea button".split())
+#: Controls that hold no blocks, so that one whose end is missing ends with the next block.
+_CONTROLS = frozenset("select button".split())
+_PROSE = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _NAMES = re.compile(r"[a-z]+")
@@ -52,13 +57,12 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in HIDDEN:
             self._hidden.append(tag)
-        elif tag == "body" and "head" in self._hidden:
-            self._hidden.clear()
         if tag == "br":
             self.handle_data(" ")
         self._links += tag == "a"
         if tag not in BLOCKS:
             return
+        self._end_controls()
         self._block += 1
         self._links = 0
         if self.tags[self._open[-1]] == "p" or self.tags[self._open[-1]] == tag == "li":
@@ -78,12 +82,17 @@ class PageTree(HTMLParser):
         self._links = max(0, self._links - (tag == "a"))
         if tag not in BLOCKS:
             return
+        self._end_controls()
         self._block += 1
         for at in range(len(self._open) - 1, 0, -1):
             if self.tags[self._open[at]] == tag:
                 del self._open[at:]
                 break
 
+    def _end_controls(self) -> None:
+        while self._hidden and self._hidden[-1] in _CONTROLS:
+            self._hidden.pop()
+
     def handle_data(self, data: str) -> None:
         if not self._hidden:
             self.texts.append((self._open[-1], self._block, data, self._links > 0))
@@ -91,7 +100,7 @@ class PageTree(HTMLParser):
     def features(self) -> np.ndarray:
         """One row for each element; sums run over its whole subtree."""
         n = len(self.tags)
-        sums = np.zeros((n, 6))
+        sums, prose = np.zeros((n, 6)), np.zeros(n)
         for node, _, text, link in self.texts:
             size = len(text.strip())
             sums[node] += (size, size * link, text.count(".") + text.count(","), 0, 0, 0)
@@ -104,21 +113,23 @@ class PageTree(HTMLParser):
             sums[i, 3] += self.tags[i] in ("p", "pre", "blockquote")
             sums[i, 4] += 1
             sums[self.parent[i]] += sums[i]
+            prose[self.parent[i]] += sums[i, 0] * (self.tags[i] in _PROSE)
         side = np.array([t in _SIDE_TAGS for t in self.tags], float)
         other = np.array([any(name in _OTHER for name in names) for names in self.names], float)
         main = np.array([t in ("article", "main") or any(name in _CONTENT for name in names) for t, names in zip(self.tags, self.names, strict=True)], float)
-        depth, above, nearest = np.zeros(n), np.zeros(n), np.zeros(n)
+        depth, above, nearest, tagged = np.zeros(n), np.zeros(n), np.zeros(n), np.zeros(n)
         for i in range(n):
             up = self.parent[i]
             depth[i] = depth[up] + 1 if i else 0
             above[i] = max(side[i], other[i], above[up] if i else 0)
+            tagged[i] = -1 if side[i] else 1 if self.tags[i] in ("article", "main") else tagged[up] if i else 0
             nearest[i] = -1 if side[i] or other[i] else 1 if main[i] else nearest[up] if i else 0
         chars, links, marks, paragraphs, inside, _ = sums.T
         beside = children[np.maximum(self.parent, 0)]
         return np.column_stack([
-            np.log1p(chars), np.log1p(own), links / np.maximum(chars, 1), marks / np.maximum(chars, 1), chars / max(chars[0], 1),
-            np.log1p(paragraphs), chars / (inside + 1), depth, np.log1p(beside), place / np.maximum(beside, 1), children,
-            side, other, main, above, nearest, [t == "p" for t in self.tags], [t in ("ul", "ol", "li") for t in self.tags],
+            np.log1p(chars), np.log1p(own), links / np.maximum(chars, 1), marks / np.maximum(chars, 1), np.maximum(chars / max(chars[0], 1), 0.002),
+            np.log1p(paragraphs), chars / (inside + 1), depth, np.log1p(np.minimum(beside, 400)), place / np.maximum(beside, 1), np.minimum(children, 400),
+            (own + prose) / np.maximum(chars, 1), np.log1p(prose), side, other, main, above, nearest, tagged, [t == "p" for t in self.tags], [t in ("ul", "ol", "li") for t in self.tags],
             [t[0] == "h" and t[1:].isdigit() for t in self.tags]])
 
     def known_labels(self) -> np.ndarray:
@@ -135,12 +146,13 @@ class PageTree(HTMLParser):
         for i in range(len(odds) - 1, 0, -1):
             up = self.parent[i]
             gone[up] += gone[i]
-            inside[up] += max(inside[i], gone[i])
+            inside[up] += max(inside[i], gone[i] - GAP_COST)
             around[up] += max(around[i], inside[i] - NEW_STRETCH_COST)
         state = np.zeros(len(odds), dtype=int)  # 0 may hold main text further down, 1 is main text, 2 is not
+        state[0] = int(inside[0] - NEW_STRETCH_COST > around[0])
         for i in range(1, len(odds)):
             up = state[self.parent[i]]
-            state[i] = 2 if up == 2 else (1 if inside[i] >= gone[i] else 2) if up else int(inside[i] - NEW_STRETCH_COST > around[i])
+            state[i] = 2 if up == 2 else (1 if inside[i] >= gone[i] - GAP_COST else 2) if up else int(inside[i] - NEW_STRETCH_COST > around[i])
         blocks: dict[int, list[str]] = {}
         for node, block, text, _ in self.texts:
             if state[node] == 1:
@@ -180,7 +192,7 @@ def train_trees(spark: SparkSession, pages: int = TRAINING_PAGES) -> list[tuple[
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for seed in batch.column("id").to_pylist():
-                tree = PageTree(labelled_page(seed))
+                tree = PageTree(labelled_page(seed, unclear=seed % 3 > 0))
                 yield pa.RecordBatch.from_pydict({"label": tree.known_labels(), "values": list(tree.features().astype(float))})
 
     rows = spark.range(pages).coalesce(4).mapInArrow(described, "label double, values array<double>").collect()
@@ -200,13 +212,23 @@ def extract_main_text(pages: DataFrame, trees: list[tuple[float, Tree]]) -> Data
     inside a block is one space. A page without main text, or without html, has
     the empty text.
     """
+    def judge(some: list[PageTree]) -> list[str]:
+        rows = [page.features() for page in some]
+        every = np.concatenate(rows)
+        odds = 2 * sum(weight * tree.values(every) for weight, tree in trees)
+        return [page.main_text(own) for page, own in zip(some, np.split(odds, np.cumsum([len(r) for r in rows])[:-1]), strict=True)]
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
+            texts, some, size = [], [], 0
             for html in batch.column("html"):
-                page = PageTree(html.as_py() or "")
-                rows = page.features()
-                texts.append(page.main_text(2 * sum(weight * tree.values(rows) for weight, tree in trees)))
+                html = html.as_py() or ""
+                some.append(PageTree(html))
+                size += len(html)
+                if size > CHARS_AT_ONCE:
+                    texts += judge(some)
+                    some, size = [], 0
+            texts += judge(some) if some else []
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     found = pages.select("page_id", "url", "html").mapInArrow(extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")
