@@ -12,6 +12,7 @@ import base64
 import gzip
 import io
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -102,9 +103,18 @@ def _record(page_id: int | None, url: str | None, html: str, digest: str, refers
     return gzip.compress(head.encode() + b"\r\n" + block + b"\r\n\r\n", compresslevel=3, mtime=0)
 
 
+def store_uri(folder: str) -> str:
+    """``folder`` as Arrow names it: Spark's ``s3a`` and ``s3n`` are ``s3`` there, and a single slash may follow ``file:``."""
+    return re.sub(r"^file:/(?!/)", "file:///", re.sub(r"^s3[an]://", "s3://", folder))
+
+
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(store_uri(folder))
+
+
 def _writer(folder: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         rows = (row for batch in batches for row in zip(*(batch.column(c) for c in ("page_id", "url", "html", "digest", "refers_to")), strict=True))
         row = next(rows, None)
         while row is not None:
@@ -138,7 +148,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1")
             .select("digest", "kept", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")))
     rows = pages.join(kept, ["digest", "salt"], "left").withColumn("refers_to", F.when(F.col("page_id") < F.col("kept"), F.col("kept")))
-    fs_root, root = fs.FileSystem.from_uri(folder)
+    fs_root, root = _store(folder)
     fs_root.create_dir(f"{root}/packages")
     (rows.select("page_id", "url", "html", "digest", "refers_to")
      .mapInArrow(_writer(f"{folder}/packages"), "path string, bytes long").write.parquet(f"{folder}/written"))
@@ -147,7 +157,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 def _locator(folder: str):
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = _store(folder)
         for path in (value.as_py() for batch in batches for value in batch.column("path")):
             with store.open_input_file(path) as file:
                 members = {m.name: m for m in read_directory(file, file.size())}
@@ -183,7 +193,7 @@ def parse_record(record: bytes) -> dict:
 
 def _reader(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = _store(folder)
         for batch in batches:
             for path, offset, length in zip(*(batch.column(c).to_pylist() for c in ("path", "offset", "length")), strict=True):
                 with store.open_input_file(path) as file:

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,10 +112,13 @@ def _labels(linked: np.ndarray) -> np.ndarray:
 
 
 class _Chunks:
-    """Compares neighbouring documents chunk by chunk and keeps what each group needs later."""
+    """Compares neighbouring documents chunk by chunk and keeps what each group needs later.
 
-    def __init__(self, frequent: np.ndarray) -> None:
-        self.frequent = frequent
+    Chunks are numbered from ``number`` on.
+    """
+
+    def __init__(self, frequent: np.ndarray, number: int = 0) -> None:
+        self.frequent, self.number = frequent, number
         self.key, self.members, self.size, self.leaders = None, [], 0, []
         self.rows: list[tuple] = []
 
@@ -138,9 +142,10 @@ class _Chunks:
         members, self.members, self.size = self.members, [], 0
         if not members:
             return
+        self.number += 1
         if len(members) == 1 and not self.leaders:
             doc, values, rarest = members[0]
-            self.rows.append((doc, len(values), doc, doc, doc, len(values), len(values), [], rarest, self._whole(values)))
+            self.rows.append((doc, len(values), doc, doc, self.number, len(values), len(values), [], rarest, self._whole(values)))
             self.leaders = [(doc, values)]
             return
         distinct: dict[bytes, int] = {}
@@ -160,7 +165,7 @@ class _Chunks:
             rarest = np.unique(np.concatenate([members[i][2] for i in inside]))
             for i in inside:
                 own = i == inside[0]
-                self.rows.append((members[i][0], len(members[i][1]), team, family, members[0][0], min(sizes), max(sizes),
+                self.rows.append((members[i][0], len(members[i][1]), team, family, self.number, min(sizes), max(sizes),
                                   known[1:] if own else None, rarest if own else None,
                                   self._whole(members[i][1]) if own else None))
             leaders.append((family, members[inside[0]][1]))
@@ -181,7 +186,7 @@ def _profiles(frequent: np.ndarray):
     known, rank_of = frequent[order], order + 1
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = _Chunks(known)
+        chunks = _Chunks(known, TaskContext.get().partitionId() << 32)
         for batch in batches:
             ids, least = batch.column("doc_id").to_numpy(), batch.column("least").to_numpy()
             for start, end, hashes, first in _sets(batch.column("text")):

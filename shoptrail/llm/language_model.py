@@ -175,10 +175,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """Word count and mean log score per word of each document: ``(doc_id, n_words, log_score)``.
 
     Words are runs of letters and digits in lower case. Rows with equal ids are
-    scored as one document. A text without words, or null, has no score. Rows
-    without a ``doc_id`` are left out.
+    scored as one document, rows without a ``doc_id`` each by itself. A text without
+    words, or null, has no score.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    own = F.lit(-(1 << 63)) + F.monotonically_increasing_id()
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), own).alias("doc_id"), "text")
     words = count_words(docs)
     shared = docs.sparkSession.sparkContext.broadcast((words, frequent_pairs(docs, words)))
     parts = words.total // BIGRAMS_PER_PART + 1
@@ -245,7 +246,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     return (docs.mapInArrow(deal, "part int, ids binary, text binary, before binary, word binary, n binary, own binary")
             .groupBy("part").applyInArrow(join, "group int, ids binary, n_words binary, sums binary")
-            .groupBy("group").applyInArrow(add_up, "doc_id long, n_words long, log_score double"))
+            .groupBy("group").applyInArrow(add_up, "doc_id long, n_words long, log_score double")
+            .withColumn("doc_id", F.when(F.col("doc_id") >= -(1 << 62), F.col("doc_id"))))
 
 
 def corpus_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ from shoptrail.llm.words import Words, combine, find_words, text_slices, windows
 from shoptrail.session import new_run_dir
 
 WINDOW_WORDS = 35
+#: Keys that are counted as hot, if they have at least so many rows, and the tasks that each is spread over.
+HOT_KEYS, HOT_FROM, HOT_TASKS = 1024, 10_000, 64
 _KEY = "text_key__"
 _RANGES = "ranges__"
 
@@ -142,6 +144,19 @@ def _removal(size: int, names: list[str]):
     return rows
 
 
+def join_repeated(rows: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is in ``repeated``, with its columns; ``repeated`` has the number ``n`` of rows of each key.
+
+    The rows of the most frequent keys are spread over several tasks. Any other key has
+    less than one in ``HOT_KEYS`` of all rows, so no task is left with much more than its share.
+    """
+    top = repeated.where(F.col("n") >= HOT_FROM).orderBy(F.desc("n"), key).limit(HOT_KEYS).select(key).collect()
+    hot = F.col(key).isin([row[0] for row in top])
+    salt = F.when(hot, F.pmod(F.xxhash64(_KEY, "first"), F.lit(HOT_TASKS)).cast("int")).otherwise(0)
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(HOT_TASKS - 1))).otherwise(F.array(F.lit(0)))
+    return rows.withColumn("salt", salt).join(repeated.drop("n").withColumn("salt", F.explode(salts)), [key, "salt"]).drop("salt")
+
+
 def remove_repeated(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with every word cut that a repeated window of ``size`` words covers.
 
@@ -156,11 +171,10 @@ def remove_repeated(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     key = F.xxhash64(*[c for c in ("doc_id", "text") if c in docs.columns])
     texts = docs.where("text is not null").select(key.alias(_KEY), "text")
     anchors = texts.mapInArrow(_anchor_rows(size), f"{_KEY} long, first int, last int, anchor long, stretch long")
-    repeated = (anchors.groupBy("anchor")
-                .agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("differs"))
-                .where("n > 1").select("anchor", "differs"))
     folder = new_run_dir(spark, "passages")
-    anchors.join(repeated, "anchor").select(_KEY, "first", "last", "differs").write.parquet(f"{folder}/candidates")
+    (anchors.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("differs"))
+     .where("n > 1").write.parquet(f"{folder}/anchors"))
+    join_repeated(anchors, spark.read.parquet(f"{folder}/anchors"), "anchor").select(_KEY, "first", "last", "differs").write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
     def by_text(ranges: DataFrame) -> DataFrame:
@@ -168,8 +182,8 @@ def remove_repeated(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     open_ends = by_text(candidates.where("differs"))
     found = texts.join(open_ends, _KEY).mapInArrow(_window_rows(size), f"{_KEY} long, first int, window long")
-    again = found.groupBy("window").count().where("count > 1").select("window")
-    single = found.join(again, "window", "left_semi").select(_KEY, "first", F.col("first").alias("last"))
+    found.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").write.parquet(f"{folder}/windows")
+    single = join_repeated(found, spark.read.parquet(f"{folder}/windows"), "window").select(_KEY, "first", F.col("first").alias("last"))
     ranges = by_text(candidates.where("not differs").select(_KEY, "first", "last").unionByName(single))
 
     names = docs.columns

@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*://"
 _PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*/([^?#]*)"
 
 
+def entry_pattern(entry: Column) -> Column:
+    """A list entry as :func:`url_patterns` writes it: host in lower case, path as it is, without scheme or needless slashes."""
+    entry = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.trim(entry), _SCHEME, ""), "/+", "/"), "/$", "")
+    host = F.substring_index(entry, "/", 1)
+    return F.concat(F.lower(host), entry.substr(F.length(host) + 1, F.length(entry)))
+
+
 def entry_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated changes into the spans in which each entry was in force.
 
@@ -16,10 +24,11 @@ def entry_intervals(entries: DataFrame) -> DataFrame:
     when added, false when removed). The result has ``list_name``, ``pattern``,
     ``valid_from`` and ``valid_to``, which is null while the entry is in force.
     Repeated additions or removals change nothing; of changes at the same moment,
-    an addition wins. Rows with a null in any of these columns are left out.
+    an addition wins. Rows with a null in any of these columns are left out. Hosts
+    match in any case, paths only as written; a slash at the end changes nothing.
     """
     changes = (entries.where("list_name is not null and pattern is not null and changed_at is not null and listed is not null")
-               .groupBy("list_name", F.lower(F.trim("pattern")).alias("pattern"), "changed_at").agg(F.max("listed").alias("listed")))
+               .groupBy("list_name", entry_pattern(F.col("pattern")).alias("pattern"), "changed_at").agg(F.max("listed").alias("listed")))
     order = Window.partitionBy("list_name", "pattern").orderBy("changed_at")
     turns = changes.withColumn("was", F.lag("listed", 1, False).over(order)).where("listed <> was")
     return (turns.withColumn("valid_to", F.lead("changed_at").over(order)).where("listed")
@@ -32,7 +41,7 @@ def url_patterns(url: Column) -> Column:
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.filter(F.split(F.lower(F.regexp_extract(url, _PATH, 1)), "/"), lambda s: s != "")
+    steps = F.filter(F.split(F.regexp_extract(url, _PATH, 1), "/"), lambda s: s != "")
     paths = F.transform(F.sequence(F.lit(0), F.size(steps)),
                         lambda i: F.concat_ws("/", host, F.slice(steps, 1, i)))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths)))

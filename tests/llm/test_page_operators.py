@@ -90,3 +90,21 @@ def test_lists_may_name_single_pages_at_any_depth(spark):
             "http://site.example/x/y/z/1/2/3/4": True, "http://site.example/": False}
     captures = spark.createDataFrame([(i, url, day) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
     assert {r.url: r.blocked for r in url_lists.filter_captures(captures, entries).collect()} == urls
+
+
+def test_entries_match_as_written(spark):
+    day = lambda n: datetime.datetime(2025, 1, n)
+    entries = [("spam", pattern, day(1), True) for pattern in ("a.example/dir/", "B.example/Page", "http://c.example//x/", "d.example/")]
+    urls = {"http://a.example/dir/": True, "http://a.example/dir/deeper?q=1": True, "http://a.example/directory": False, "http://b.example/Page": True,
+            "http://B.EXAMPLE/page": False, "https://c.example/x": True, "https://c.example/y": False, "http://sub.d.example/z": True, "no url": False}
+    captures = spark.createDataFrame([(i, url, day(2)) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    changes = spark.createDataFrame(entries, "list_name string, pattern string, changed_at timestamp, listed boolean")
+    assert {r.url: r.blocked for r in url_lists.filter_captures(captures, changes).collect()} == urls
+    assert url_lists.filter_captures(captures.limit(0), changes).count() == 0
+    assert not any(r.blocked for r in url_lists.filter_captures(captures, changes.limit(0)).collect())
+
+
+def test_folders_by_the_names_that_spark_gives_them():
+    assert [archives.store_uri(f"{scheme}://bucket/a b") for scheme in ("s3a", "s3n", "s3", "hdfs")] == [
+        f"{scheme}://bucket/a b" for scheme in ("s3", "s3", "s3", "hdfs")]
+    assert archives.store_uri("file:/tmp/x") == "file:///tmp/x" and archives.store_uri("/tmp/x") == "/tmp/x"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoptrail.llm import bpe, components, decontamination, jaccard_groups, language_model, repeated_passages, simhash, toxicity
+from shoptrail.llm.words import find_words, windows
 
 ODD = [(1, None), (2, ""), (3, " \t\n "), (4, "one"), (5, "one"), (6, "One two"), (7, "x" * 5000), (8, "é 漢字 😀 <|endoftext|> it's  two"), (None, "one two")]
 
@@ -169,7 +170,7 @@ def test_language_model_prefers_text_that_others_share(spark):
     common = "the cat sat on the mat and the dog sat on the rug"
     docs = spark.createDataFrame([(1, common), (2, common), (3, "rug mat dog cat on on and and"), (4, None), (5, ""), (None, common)], "doc_id long, text string")
     found = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
-    assert set(found) == {1, 2, 3, 4, 5} and found[4].log_score is None and found[5].n_words == 0
+    assert set(found) == {None, 1, 2, 3, 4, 5} and found[None].log_score == pytest.approx(found[1].log_score) and found[4].log_score is None and found[5].n_words == 0
     assert found[1].log_score == found[2].log_score > found[3].log_score
 
 
@@ -213,3 +214,37 @@ def test_whole_pipeline_over_odd_rows(spark, odd_dir):
     found = corpus_pipeline.run(spark, odd_dir)
     assert found.where("not exact").count() == 0
     assert 0 < found.count() < spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count()
+
+
+def test_rows_that_repeat_an_id_hide_no_link(spark):
+    """The smallest shingle of each of two near copies also stands alone in a text; both texts have the same, smaller id."""
+    base = [f"r{i}" for i in range(80)]
+
+    def least(text):
+        data = np.frombuffer(" ".join(text).encode(), np.uint8)
+        every = windows(find_words(data, np.array([0, len(data)]), lower=True).hashes, 5)
+        return int(every.argmin())
+
+    at = least(base)
+    other = [*base[:at + 2], "changed", *base[at + 3:]]
+    shingles = [" ".join(text[least(text):least(text) + 5]) for text in (base, other)]
+    rows = [(7, " ".join(base)), (9, " ".join(other)), (1, shingles[0]), (1, shingles[1])]
+    found = {(r.doc_id, r.component_id) for r in jaccard_groups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(7, 7), (9, 7), (1, 1)}
+
+
+def test_passages_with_hot_keys_and_very_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "HOT_FROM", 20)
+    line = " ".join(f"h{i}" for i in range(40))
+    long = " ".join(f"q{i}" for i in range(300_000))
+    rows = [(1, " ".join([line] * 60)), (2, f"{long} {line} end"), (3, long), (4, f"own words {line}"), (5, "own words")]
+    found = {r.doc_id: (r.n_words, r.n_removed) for r in repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (2400, 2400), 2: (300_041, 300_040), 3: (300_000, 300_000), 4: (42, 40), 5: (2, 0)}
+
+
+def test_language_model_scores_rows_without_an_id(spark):
+    rows = [(1, "a b c"), (None, "a b c"), (None, "a b d d"), (None, None)]
+    found = [tuple(r) for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    named = {(n, score and round(score, 9)) for i, n, score in found if i == 1}
+    assert sorted((i or 0, n) for i, n, _ in found) == [(0, 0), (0, 3), (0, 4), (1, 3)]
+    assert named < {(n, score and round(score, 9)) for i, n, score in found if i is None}
