@@ -23,6 +23,9 @@ from shoptrail.sources import TableSet
 DEFAULT_GAP_SECONDS = 1800
 DEFAULT_WAIT_SECONDS = 86400
 DEFAULT_WINDOW_SECONDS = 7 * 86400
+DEFAULT_COMPANIONS = 5
+DEFAULT_MIN_BUYERS = 2
+PRODUCTS_AT_ONCE = 200
 _PAIR = ("user_id", "product_id")
 
 
@@ -168,3 +171,34 @@ def user_retention_by_source(spark: SparkSession, data_dir: str, topic: str = DE
     """Users per source and week of their first event, and how many came back in later weeks."""
     tables = TableSet(data_dir)
     return retention(merge_into_store(tables.stored_events(spark), tables.topic(spark), topic))
+
+
+def bought_together(events: DataFrame, k: int = DEFAULT_COMPANIONS, min_buyers: int = DEFAULT_MIN_BUYERS,
+                    products_at_once: int = PRODUCTS_AT_ONCE) -> DataFrame:
+    """For each product, the ``k`` others that most of its buyers also bought, each with at least ``min_buyers`` such buyers.
+
+    How often a user bought a product doesn't matter. A user's products are paired in parts
+    of about ``products_at_once`` with all the others, so one who bought thousands keeps many
+    tasks busy and not one. Each pair is counted once, in one direction.
+    """
+    bought = events.where("event_type = 'purchase' AND product_id IS NOT NULL").select("user_id", "product_id").distinct()
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_buyers)
+    shared = bought.join(buyers, "product_id", "left_semi")
+    parts = shared.groupBy("user_id").agg(F.count("*").alias("products")).where("products > 1").select(
+        "user_id", F.ceil(F.col("products") / products_at_once).alias("parts"))
+    shared = shared.join(parts, "user_id")
+    one = shared.select("user_id", "product_id", F.pmod(F.xxhash64("product_id"), F.col("parts")).alias("part"))
+    other = shared.select("user_id", F.col("product_id").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = (one.join(other, ["user_id", "part"]).where("product_id < other").groupBy("product_id", "other")
+             .agg(F.count("*").alias("shared_buyers")).where(F.col("shared_buyers") >= min_buyers))
+    way = lambda a, b: F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product_id"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("shared_buyers"), "other_product_id")
+    ranked = (pairs.select("shared_buyers", F.inline(F.array(way("product_id", "other"), way("other", "product_id"))))
+              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
+    return ranked.join(buyers, "product_id").select(
+        "product_id", "rank", "other_product_id", "shared_buyers", (F.col("shared_buyers") / F.col("buyers")).alias("share"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, k: int = DEFAULT_COMPANIONS, min_buyers: int = DEFAULT_MIN_BUYERS) -> DataFrame:
+    """Recommendations for the shop: the products most often bought by the buyers of each product."""
+    return bought_together(current_events(spark, data_dir), k, min_buyers)

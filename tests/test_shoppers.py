@@ -112,3 +112,22 @@ def test_no_events(spark, scratch):
     none = spark.createDataFrame([], EVENTS)
     assert shoppers.credit_sources(none, scratch).count() == shoppers.retention(none).count() == 0
     assert [f(none).count() for f in (shoppers.sessions, shoppers.purchase_funnel, shoppers.carts_left)] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("k, min_buyers, at_once", [(5, 2, 200), (3, 1, 7), (50, 4, 1)])
+def test_products_bought_together(spark, k, min_buyers, at_once):
+    """One user bought nearly everything; many products tie."""
+    rng = random.Random(5)
+    bought = [("all", f"p{i}") for i in range(90)] + [(f"u{rng.randrange(40)}", f"p{int(rng.paretovariate(0.7)) % 100}") for _ in range(400)]
+    rows = [(str(i), user, "purchase", product, 1.0, None, "web") for i, (user, product) in enumerate(bought)]
+    rows += [("v", "u1", "view", "p99", 1.0, None, "web"), ("n", "u1", "purchase", None, 1.0, None, "web"), ("e", "u1", "purchase", "", 1.0, None, "web")]
+    buyers = defaultdict(set)
+    for _, user, kind, product, *_ in rows:
+        if kind == "purchase" and product is not None:
+            buyers[product].add(user)
+    expected = []
+    for product, own in buyers.items():
+        shared = sorted((-len(own & users), other) for other, users in buyers.items() if other != product and len(own & users) >= min_buyers)
+        expected += [(product, rank, other, -n, -n / len(own)) for rank, (n, other) in enumerate(shared[:k], 1)]
+    _same(shoppers.bought_together(spark.createDataFrame(rows, EVENTS), k, min_buyers, at_once).collect(), expected)
+    assert shoppers.bought_together(spark.createDataFrame([], EVENTS)).count() == 0
