@@ -200,5 +200,10 @@ def bought_together(events: DataFrame, k: int = DEFAULT_COMPANIONS, min_buyers:
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, k: int = DEFAULT_COMPANIONS, min_buyers: int = DEFAULT_MIN_BUYERS) -> DataFrame:
-    """Recommendations for the shop: the products most often bought by the buyers of each product."""
-    return bought_together(current_events(spark, data_dir), k, min_buyers)
+    """Recommendations for the shop: the products most often bought by the buyers of each product.
+
+    Purchases are read several times, so they are written first and the topic is parsed once.
+    """
+    folder = new_run_dir(spark, "purchases")
+    current_events(spark, data_dir).where("event_type = 'purchase'").select("user_id", "event_type", "product_id").write.parquet(folder)
+    return bought_together(spark.read.parquet(folder), k, min_buyers)
