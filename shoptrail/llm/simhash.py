@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.words import PUNCTUATION, find_words, mix, text_slices, windows
@@ -22,6 +23,9 @@ BITS = 128
 #: Bits in which fingerprints of near copies may differ. Of different texts that share three quarters of
 #: their five-word sequences, half differ in 12 bits or more, and one in twenty in more than 17.
 RADIUS = 18
+#: Tables of the search. With fewer, blocks are longer, so that a lookup meets fewer fingerprints by
+#: chance, but each query makes more lookups: 496 with eight tables, 2,976 with six. Larger corpora want fewer.
+TABLES = 8
 _TERMS_AT_ONCE = 1 << 17
 #: The bits of each byte as eight counters of one byte each, so that up to 255 terms are added eight bits at a time.
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
@@ -117,58 +121,81 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
             .mapInArrow(_compare, _COMPARED))
 
 
-def _halves(column: pa.Array) -> np.ndarray:
-    """Hexadecimal fingerprints as two rows of 64-bit numbers."""
-    return np.frombuffer(bytes.fromhex("".join(column.to_pylist())), np.uint64).reshape(-1, 2).T
+def _tables(radius: int, tables: int) -> list[tuple[int, int, int, int]]:
+    """``(half, shift, mask, slack)`` of each table: its block of bits, and the bits in which a find may differ there.
+
+    The slacks plus one add up to more than the radius, so fingerprints within the
+    radius cannot exceed the slack of every block.
+    """
+    tables = min(tables, radius + 1)
+    tables += tables % 2
+    found = []
+    for number in range(tables):
+        half, place = divmod(number, tables // 2)
+        low, high = (64 * n // (tables // 2) for n in (place, place + 1))
+        # An even number of tables may be one more than the radius needs.
+        slack = (radius + 1 + number) // tables - 1
+        if slack >= 0:
+            found.append((half, low, (1 << high - low) - 1, slack))
+    return found
+
+
+def _half(fingerprint: Column, half: int) -> Column:
+    """Sixteen hexadecimal digits as a 64-bit number."""
+    upper, lower = (F.conv(F.substring(fingerprint, 16 * half + at, 8), 16, 10).cast("long") for at in (1, 9))
+    return F.shiftleft(upper, 32).bitwiseOR(lower)
+
+
+def _block(halves: list[Column], half: int, shift: int, mask: int) -> Column:
+    return F.shiftrightunsigned(halves[half], shift).bitwiseAND(F.lit(mask if mask < 1 << 63 else -1))
 
 
-def _near(queries: np.ndarray, prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the places of the fingerprints within the radius and their distances."""
-    left, right = np.ascontiguousarray(prints)
-    for first, second in queries.T:
-        some = np.flatnonzero(np.bitwise_count(left ^ first) <= radius)
-        distance = np.bitwise_count(left[some] ^ first) + np.bitwise_count(right[some] ^ second)
-        yield some[distance <= radius], distance[distance <= radius]
+def _flips(mask: int, slack: int) -> list[int]:
+    """All ways to change at most ``slack`` bits of a block."""
+    bits = [1 << i for i in range(mask.bit_length())]
+    return [sum(some) - (1 << 64 if sum(some) >> 63 else 0) for n in range(slack + 1) for some in combinations(bits, n)]
 
 
-def _compare_all(queries: DataFrame, prints: DataFrame, radius: int, count: bool) -> DataFrame:
-    """Compare every query with every fingerprint; the queries are shared with all tasks.
+def _search(queries: DataFrame, prints: DataFrame, radius: int, tables: int) -> DataFrame:
+    """Pairs ``(query, fingerprint, n, distance)`` within the radius, each once; ``n`` rows hold the fingerprint.
 
-    At a radius of this size, near fingerprints need not agree in any block of bits
-    that is long enough to look them up by.
+    The bits are cut into blocks. A table for each block holds every fingerprint under
+    the value of that block, and a query looks up its own value and those few bits away.
+    A pair that several tables find counts in the first of them.
     """
-    asked = queries.where("fingerprint is not null").select("fingerprint").distinct().toArrow().column("fingerprint")
-    shared = queries.sparkSession.sparkContext.broadcast((asked.to_pylist(), _halves(asked)))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, halves = shared.value
-        total = np.zeros(len(names), np.int64)
-        for batch in batches:
-            column = batch.column("fingerprint")
-            for i, (places, distance) in enumerate(_near(halves, _halves(column), radius)):
-                total[i] += len(places)
-                if len(places) and not count:
-                    yield pa.RecordBatch.from_pydict({"query": [names[i]] * len(places), "fingerprint": column.take(pa.array(places)),
-                                                      "distance": distance.astype(np.int32)})
-        if count:
-            found = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"query": pa.array([names[i] for i in found], pa.string()), "n_near": total[found]})
-
-    schema = "query string, n_near long" if count else "query string, fingerprint string, distance int"
-    return prints.where("fingerprint is not null").select("fingerprint").mapInArrow(compare, schema)
-
-
-def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Pairs ``(query, fingerprint, distance)`` of fingerprints that differ in at most ``radius`` bits.
-
-    Both frames hold distinct hexadecimal ``fingerprint``s. Nulls match nothing.
+    blocks = _tables(radius, tables)
+
+    def halved(frame: DataFrame, name: str, *more: Column) -> DataFrame:
+        sides = [_half(F.col("fingerprint"), i).alias(f"{name}_{i}") for i in (0, 1)]
+        return frame.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("n")).select(
+            F.col("fingerprint").alias(name), *more, *sides)
+
+    stored, asked = halved(prints, "found", F.col("n")), halved(queries, "query")
+    place = lambda name, block: _block([F.col(f"{name}_0"), F.col(f"{name}_1")], *block[:3])
+    stored = stored.select("*", F.posexplode(F.array(*[place("found", b) for b in blocks])).alias("table", "value"))
+    looked_up = [F.transform(F.lit(_flips(b[2], b[3])), place("query", b).bitwiseXOR) for b in blocks]
+    asked = asked.select("*", F.posexplode(F.array(*looked_up)).alias("table", "values")).select(
+        "query", "query_0", "query_1", "table", F.explode("values").alias("value"))
+    differ = [F.col(f"query_{i}").bitwiseXOR(F.col(f"found_{i}")) for i in (0, 1)]
+    distance = F.bit_count(differ[0]) + F.bit_count(differ[1])
+    first = F.coalesce(*[F.when(F.bit_count(_block(differ, *b[:3])) <= b[3], i) for i, b in enumerate(blocks)])
+    asked, stored = asked.alias("a"), stored.alias("s")
+    same = (F.col("a.table") == F.col("s.table")) & (F.col("a.value") == F.col("s.value"))
+    return asked.join(stored, same & (distance <= radius) & (first == F.col("a.table"))).select(
+        "query", F.col("found").alias("fingerprint"), "n", distance.cast("int").alias("distance"))
+
+
+def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS, tables: int = TABLES) -> DataFrame:
+    """All pairs ``(query, fingerprint, distance)`` of distinct fingerprints that differ in at most ``radius`` bits.
+
+    Both frames hold hexadecimal ``fingerprint``s. Nulls match nothing.
     """
-    return _compare_all(queries, prints, radius, count=False)
+    return _search(queries, prints, radius, tables).drop("n")
 
 
-def count_within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def count_within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS, tables: int = TABLES) -> DataFrame:
     """How many rows of ``prints`` lie within the radius of each distinct query: ``(query, n_near)``."""
-    return _compare_all(queries, prints, radius, count=True).groupBy("query").agg(F.sum("n_near").alias("n_near"))
+    return _search(queries, prints, radius, tables).groupBy("query").agg(F.sum("n").alias("n_near"))
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

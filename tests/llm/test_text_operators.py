@@ -151,6 +151,25 @@ def test_search_finds_edited_copies(spark):
     assert {r.query: r.n_near for r in counts} == Counter(query for query, _ in found)
 
 
+def test_block_tables_find_all_within_the_radius(spark):
+    """Compared with every distance, for differences spread evenly over the blocks, at random, or in one place."""
+    rng = random.Random(3)
+    queries = [rng.getrandbits(128) for _ in range(12)]
+    prints = queries + [0, 0, (1 << 128) - 1]
+    for query in queries:
+        for bits in (1, 3, 4, 15, 16, 17, 18, 19):
+            prints.append(query ^ sum(1 << b for b in rng.sample(range(128), bits)))
+            prints.append(query ^ sum(1 << (16 * (i % 8) + i // 8 * 5) for i in range(bits)))
+            prints.append(query ^ ((1 << bits) - 1) << rng.randrange(110))
+    frame = lambda some: spark.createDataFrame([(f"{p:032x}",) for p in some] + [(None,)], "fingerprint string")
+    for radius, tables in ((18, 8), (18, 6), (3, 8), (2, 8), (0, 8)):
+        near = {(q, p): (q ^ p).bit_count() for q in queries for p in prints if (q ^ p).bit_count() <= radius}
+        found = simhash.within_radius(frame(queries), frame(prints), radius, tables).collect()
+        assert len(found) == len(near) and {(int(r.query, 16), int(r.fingerprint, 16)): r.distance for r in found} == near
+    assert simhash.count_within_radius(frame([0]), frame(prints)).first().n_near == 2
+    assert simhash.within_radius(frame([]), frame(prints)).count() == 0
+
+
 def test_repeated_ids_are_fingerprinted_once_a_row(spark):
     rows = [(i % 12 or None, f"text {i} of some words") for i in range(60)]
     found = simhash.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
