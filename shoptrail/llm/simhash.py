@@ -165,24 +165,24 @@ def _search(queries: DataFrame, prints: DataFrame, radius: int, tables: int) ->
     """
     blocks = _tables(radius, tables)
 
-    def halved(frame: DataFrame, name: str, *more: Column) -> DataFrame:
+    def halved(frame: DataFrame, name: str) -> DataFrame:
         sides = [_half(F.col("fingerprint"), i).alias(f"{name}_{i}") for i in (0, 1)]
-        return frame.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("n")).select(
-            F.col("fingerprint").alias(name), *more, *sides)
+        return frame.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("n")).select("n", *sides)
 
-    stored, asked = halved(prints, "found", F.col("n")), halved(queries, "query")
     place = lambda name, block: _block([F.col(f"{name}_0"), F.col(f"{name}_1")], *block[:3])
-    stored = stored.select("*", F.posexplode(F.array(*[place("found", b) for b in blocks])).alias("table", "value"))
+    stored = halved(prints, "found").select("*", F.posexplode(F.array(*[place("found", b) for b in blocks])).alias("table", "value"))
     looked_up = [F.transform(F.lit(_flips(b[2], b[3])), place("query", b).bitwiseXOR) for b in blocks]
-    asked = asked.select("*", F.posexplode(F.array(*looked_up)).alias("table", "values")).select(
-        "query", "query_0", "query_1", "table", F.explode("values").alias("value"))
+    asked = halved(queries, "query").select("query_0", "query_1", F.posexplode(F.array(*looked_up)).alias("table", "values"))
+    asked = asked.select("query_0", "query_1", "table", F.explode("values").alias("value"))
     differ = [F.col(f"query_{i}").bitwiseXOR(F.col(f"found_{i}")) for i in (0, 1)]
     distance = F.bit_count(differ[0]) + F.bit_count(differ[1])
     first = F.coalesce(*[F.when(F.bit_count(_block(differ, *b[:3])) <= b[3], i) for i, b in enumerate(blocks)])
-    asked, stored = asked.alias("a"), stored.alias("s")
+    # Lookups are many times the rows they come from, which is what Spark would judge a broadcast by.
+    asked, stored = asked.hint("merge").alias("a"), stored.alias("s")
     same = (F.col("a.table") == F.col("s.table")) & (F.col("a.value") == F.col("s.value"))
+    digits = lambda name: F.lower(F.concat(*[F.lpad(F.hex(f"{name}_{i}"), 16, "0") for i in (0, 1)]))
     return asked.join(stored, same & (distance <= radius) & (first == F.col("a.table"))).select(
-        "query", F.col("found").alias("fingerprint"), "n", distance.cast("int").alias("distance"))
+        digits("query").alias("query"), digits("found").alias("fingerprint"), "n", distance.cast("int").alias("distance"))
 
 
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS, tables: int = TABLES) -> DataFrame:
