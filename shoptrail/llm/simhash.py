@@ -207,6 +207,7 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "fingerprints")
     compare_with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet")).write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
-    asked = F.col("doc_id") % 100 == 0
-    near = count_within_radius(prints.where(asked), prints)
-    return prints.join(near, (prints["fingerprint"] == near["query"]) & asked, "left").drop("query")
+    asked = F.coalesce(F.col("doc_id") % 100 == 0, F.lit(False))
+    near = count_within_radius(prints.where(asked), prints).withColumnRenamed("query", "fingerprint")
+    counted = prints.where(asked).join(near, "fingerprint", "left").select(*prints.columns, "n_near")
+    return prints.where(~asked).withColumn("n_near", F.lit(None).cast("long")).unionByName(counted)
