@@ -11,6 +11,7 @@ from shoptrail.functions.parsing import (
     read_event_time,
     read_price,
     read_whole_number,
+    wire_entries,
 )
 from shoptrail.functions.rules import (
     all_fields_null,
@@ -30,6 +31,7 @@ __all__ = [
     "read_event_time",
     "read_price",
     "read_whole_number",
+    "wire_entries",
     "all_fields_null",
     "metric_rule",
     "raw_rule",

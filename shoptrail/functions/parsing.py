@@ -12,7 +12,7 @@ from shoptrail.schema import WIRE_FIELDS, WIRE_SCHEMA
 _JSON_SPACE = " \t\r\n"
 
 # ASCII white space trimmed around a price text.
-_ASCII_SPACE = " \t\n\r\x0b\x0c"
+ASCII_SPACE = " \t\n\r\x0b\x0c"
 
 # A plain decimal number: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent. Java's \d and [0-9] match ASCII digits only.
@@ -60,6 +60,16 @@ def _null_wire_struct() -> Column:
     return F.struct(*[F.lit(None).cast("string").alias(name) for name in WIRE_FIELDS])
 
 
+def _framed(value: Column) -> Column:
+    """A value that may be a JSON object as the only element of a list with a field after it, else NULL."""
+    text = value.cast("string")
+    body = F.btrim(text, F.lit(_JSON_SPACE))
+    is_object = F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}")
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    frame = lambda begin, body: F.concat(F.lit(begin), body, F.lit('],"end":true}'))
+    return F.when(is_object, F.when(text.rlike(_REWRITABLE), frame('{"marked":true,"only":[', marked)).otherwise(frame('{"only":[', text)))
+
+
 def _read_wire(value: Column) -> Column:
     """The wire fields of a value that is one JSON object and nothing else, else NULL.
 
@@ -67,13 +77,7 @@ def _read_wire(value: Column) -> Column:
     only element of a list with a field after it: text behind the object then breaks
     the document or leaves another number of elements.
     """
-    text = value.cast("string")
-    body = F.btrim(text, F.lit(_JSON_SPACE))
-    is_object = F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}")
-    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-    frame = lambda begin, body: F.concat(F.lit(begin), body, F.lit('],"end":true}'))
-    framed = F.when(is_object, F.when(text.rlike(_REWRITABLE), frame('{"marked":true,"only":[', marked)).otherwise(frame('{"only":[', text)))
-    read = F.from_json(framed, _FRAME)
+    read = F.from_json(_framed(value), _FRAME)
 
     def fields(found: Column) -> Column:
         only = F.get(found["only"], F.lit(0))
@@ -83,6 +87,15 @@ def _read_wire(value: Column) -> Column:
     return F.get(F.transform(F.array(read), fields), F.lit(0))
 
 
+def wire_entries(value: Column) -> Column:
+    """All keys and values of a message as :func:`parse_wire` reads them, in their order; NULL where it accepts no object."""
+    only = "array<map<string,string>>"
+    read = F.from_json(_framed(value), f"marked boolean, only {only}, end boolean")
+    entries = F.map_entries(F.get(read["only"], F.lit(0)))
+    written = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), _as_written(e["value"]).alias("value")))
+    return F.when(read["end"] & (F.size(read["only"]) == 1), written)
+
+
 def is_wire_object(value: Column) -> Column:
     """Whether :func:`parse_wire` accepts a message value as a JSON object."""
     return _read_wire(value).isNotNull()
@@ -108,14 +121,14 @@ def read_price(text: Column) -> Column:
     -Infinity (any case) read as those values; negative and zero prices are
     kept. Currency signs, decimal commas, words and non-ASCII digits give NULL.
     """
-    trimmed = F.btrim(text, F.lit(_ASCII_SPACE))
+    trimmed = F.btrim(text, F.lit(ASCII_SPACE))
     readable = trimmed.rlike(_DECIMAL_NUMBER) | F.lower(trimmed).isin(*_SPECIAL_NUMBERS)
     return F.when(readable, trimmed.try_cast("double"))
 
 
 def read_whole_number(text: Column) -> Column:
     """Whole-number text as BIGINT (ASCII white space ignored), else NULL."""
-    trimmed = F.btrim(text, F.lit(_ASCII_SPACE))
+    trimmed = F.btrim(text, F.lit(ASCII_SPACE))
     return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
 
 
