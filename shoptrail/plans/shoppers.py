@@ -26,6 +26,8 @@ DEFAULT_WINDOW_SECONDS = 7 * 86400
 DEFAULT_COMPANIONS = 5
 DEFAULT_MIN_BUYERS = 2
 PRODUCTS_AT_ONCE = 200
+#: Each more doubles the sets of bits that products can have.
+BULK_BUYERS = 8
 _PAIR = ("user_id", "product_id")
 
 
@@ -174,31 +176,63 @@ def user_retention_by_source(spark: SparkSession, data_dir: str, topic: str = DE
 
 
 def bought_together(events: DataFrame, k: int = DEFAULT_COMPANIONS, min_buyers: int = DEFAULT_MIN_BUYERS,
-                    products_at_once: int = PRODUCTS_AT_ONCE) -> DataFrame:
+                    products_at_once: int = PRODUCTS_AT_ONCE, bulk_buyers: int = BULK_BUYERS) -> DataFrame:
     """For each product, the ``k`` others that most of its buyers also bought, each with at least ``min_buyers`` such buyers.
 
-    How often a user bought a product doesn't matter. A user's products are paired in parts
-    of about ``products_at_once`` with all the others, so one who bought thousands keeps many
-    tasks busy and not one. Each pair is counted once, in one direction.
+    How often a user bought a product doesn't matter. The products of one user make as many
+    pairs as the square of their number. So those of the ``bulk_buyers`` users with the most
+    products are not paired: each product notes which of these users bought it, as bits, and
+    two products share the bits they have in common. These are added to pairs that other
+    users bought; of the pairs that nobody else bought, :func:`_shared_by_bulk_buyers` gives
+    all that can be among the best.
+
+    The products of other users are paired in parts of about ``products_at_once`` with all
+    of the user's products, so one who bought thousands keeps many tasks busy and not one.
+    Each pair is counted once, in one direction.
     """
     bought = events.where("event_type = 'purchase' AND product_id IS NOT NULL").select("user_id", "product_id").distinct()
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_buyers)
-    shared = bought.join(buyers, "product_id", "left_semi")
+    bulk = (bought.where("user_id IS NOT NULL").groupBy("user_id").agg(F.count("*").alias("products")).orderBy(F.desc("products"), "user_id")
+            .limit(bulk_buyers).agg(F.array_sort(F.collect_list("user_id")).alias("users")).select(F.posexplode("users").alias("place", "user_id"))
+            .select("user_id", F.expr("shiftleft(1L, place)").alias("bit")))
+    marked = bought.join(F.broadcast(bulk), "user_id", "left")
+    products = marked.groupBy("product_id").agg(F.count("*").alias("buyers"), F.coalesce(F.bit_or("bit"), F.lit(0).cast("long")).alias("bulk")).where(
+        F.col("buyers") >= min_buyers)
+    shared = marked.where("bit IS NULL").select("user_id", "product_id").join(products.select("product_id", "bulk"), "product_id")
     parts = shared.groupBy("user_id").agg(F.count("*").alias("products")).where("products > 1").select(
         "user_id", F.ceil(F.col("products") / products_at_once).alias("parts"))
     shared = shared.join(parts, "user_id")
-    one = shared.select("user_id", "product_id", F.pmod(F.xxhash64("product_id"), F.col("parts")).alias("part"))
-    other = shared.select("user_id", F.col("product_id").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    pairs = (one.join(other, ["user_id", "part"]).where("product_id < other").groupBy("product_id", "other")
-             .agg(F.count("*").alias("shared_buyers")).where(F.col("shared_buyers") >= min_buyers))
+    one = shared.select("user_id", "product_id", "bulk", F.pmod(F.xxhash64("product_id"), F.col("parts")).alias("part"))
+    other = shared.select("user_id", F.col("product_id").alias("other"), F.col("bulk").alias("other_bulk"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    paired = one.join(other, ["user_id", "part"]).where("product_id < other").select(
+        "product_id", "other", F.expr("bit_count(bulk & other_bulk)").alias("in_bulk"), F.lit(1).alias("by_others"))
+    pairs = (paired.unionByName(_shared_by_bulk_buyers(products, k, min_buyers).withColumn("by_others", F.lit(0))).groupBy("product_id", "other")
+             .agg((F.sum("by_others") + F.any_value("in_bulk")).alias("shared_buyers")).where(F.col("shared_buyers") >= min_buyers))
     way = lambda a, b: F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product_id"))
     best = Window.partitionBy("product_id").orderBy(F.desc("shared_buyers"), "other_product_id")
     ranked = (pairs.select("shared_buyers", F.inline(F.array(way("product_id", "other"), way("other", "product_id"))))
               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
-    return ranked.join(buyers, "product_id").select(
+    return ranked.join(products, "product_id").select(
         "product_id", "rank", "other_product_id", "shared_buyers", (F.col("shared_buyers") / F.col("buyers")).alias("share"))
 
 
+def _shared_by_bulk_buyers(products: DataFrame, k: int, min_buyers: int) -> DataFrame:
+    """For each product, the ``k`` others that most bulk buyers bought with it, as pairs in ascending order.
+
+    Products with the same bits in ``bulk`` have the same best companions, apart from
+    themselves. So these are looked for once for each set of bits, among the first
+    ``k + 1`` products of every other set.
+    """
+    marked = products.where("bulk != 0").select("product_id", "bulk")
+    first = marked.withColumn("n", F.row_number().over(Window.partitionBy("bulk").orderBy("product_id"))).where(F.col("n") <= k + 1).select(
+        F.col("product_id").alias("companion"), F.col("bulk").alias("companion_bulk"))
+    in_bulk, best = F.expr("bit_count(bulk & companion_bulk)"), Window.partitionBy("bulk").orderBy(F.desc("in_bulk"), "companion")
+    companions = (marked.select("bulk").distinct().join(F.broadcast(first), in_bulk >= max(min_buyers, 1)).select("bulk", "companion", in_bulk.alias("in_bulk"))
+                  .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1))
+    return marked.join(F.broadcast(companions), "bulk").where("product_id != companion").select(
+        F.least("product_id", "companion").alias("product_id"), F.greatest("product_id", "companion").alias("other"), "in_bulk")
+
+
 def products_bought_together(spark: SparkSession, data_dir: str, k: int = DEFAULT_COMPANIONS, min_buyers: int = DEFAULT_MIN_BUYERS) -> DataFrame:
     """Recommendations for the shop: the products most often bought by the buyers of each product.
 

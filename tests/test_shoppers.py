@@ -114,13 +114,7 @@ def test_no_events(spark, scratch):
     assert [f(none).count() for f in (shoppers.sessions, shoppers.purchase_funnel, shoppers.carts_left)] == [0, 0, 0]
 
 
-@pytest.mark.parametrize("k, min_buyers, at_once", [(5, 2, 200), (3, 1, 7), (50, 4, 1)])
-def test_products_bought_together(spark, k, min_buyers, at_once):
-    """One user bought nearly everything; many products tie."""
-    rng = random.Random(5)
-    bought = [("all", f"p{i}") for i in range(90)] + [(f"u{rng.randrange(40)}", f"p{int(rng.paretovariate(0.7)) % 100}") for _ in range(400)]
-    rows = [(str(i), user, "purchase", product, 1.0, None, "web") for i, (user, product) in enumerate(bought)]
-    rows += [("v", "u1", "view", "p99", 1.0, None, "web"), ("n", "u1", "purchase", None, 1.0, None, "web"), ("e", "u1", "purchase", "", 1.0, None, "web")]
+def _companions(rows, k, min_buyers):
     buyers = defaultdict(set)
     for _, user, kind, product, *_ in rows:
         if kind == "purchase" and product is not None:
@@ -129,5 +123,46 @@ def test_products_bought_together(spark, k, min_buyers, at_once):
     for product, own in buyers.items():
         shared = sorted((-len(own & users), other) for other, users in buyers.items() if other != product and len(own & users) >= min_buyers)
         expected += [(product, rank, other, -n, -n / len(own)) for rank, (n, other) in enumerate(shared[:k], 1)]
-    _same(shoppers.bought_together(spark.createDataFrame(rows, EVENTS), k, min_buyers, at_once).collect(), expected)
+    return expected
+
+
+@pytest.mark.parametrize("k, min_buyers, at_once", [(5, 2, 200), (3, 1, 7), (50, 4, 1)])
+def test_products_bought_together(spark, k, min_buyers, at_once):
+    """One user bought nearly everything; many products tie."""
+    rng = random.Random(5)
+    bought = [("all", f"p{i}") for i in range(90)] + [(f"u{rng.randrange(40)}", f"p{int(rng.paretovariate(0.7)) % 100}") for _ in range(400)]
+    rows = [(str(i), user, "purchase", product, 1.0, None, "web") for i, (user, product) in enumerate(bought)]
+    rows += [("v", "u1", "view", "p99", 1.0, None, "web"), ("n", "u1", "purchase", None, 1.0, None, "web"), ("e", "u1", "purchase", "", 1.0, None, "web")]
+    _same(shoppers.bought_together(spark.createDataFrame(rows, EVENTS), k, min_buyers, at_once).collect(), _companions(rows, k, min_buyers))
     assert shoppers.bought_together(spark.createDataFrame([], EVENTS)).count() == 0
+
+
+@pytest.mark.parametrize("k, min_buyers, bulk_buyers", [(4, 1, 0), (4, 1, 1), (3, 2, 5), (6, 1, 5), (2, 3, 40), (200, 1, 64)])
+def test_bulk_buyers(spark, k, min_buyers, bulk_buyers):
+    """Five users bought a large part of all products, many of which nobody else bought."""
+    rng = random.Random(6)
+    bought = [(f"bulk{b}", f"p{i}") for b in range(5) for i in range(120) if rng.random() < 0.8 - b / 8]
+    bought += [(f"u{rng.randrange(30)}", f"p{rng.randrange(60)}") for _ in range(150)] + [(None, "p1"), (None, "p2")]
+    rows = [(str(i), user, "purchase", product, 1.0, None, "web") for i, (user, product) in enumerate(bought)]
+    found = shoppers.bought_together(spark.createDataFrame(rows, EVENTS), k, min_buyers, bulk_buyers=bulk_buyers).collect()
+    known = _companions([row for row in rows if row[1]], k, min_buyers)
+    _same([row[:4] for row in found], [row[:4] for row in known])
+
+
+def _most_rows(plan):
+    """The greatest number of rows that a step of an executed plan put out."""
+    made, steps = plan.metrics().get("numOutputRows"), [plan.children().apply(i) for i in range(plan.children().size())]
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        steps = [plan.executedPlan()]
+    elif plan.nodeName().endswith("QueryStage"):
+        steps = [plan.plan()]
+    return max([made.get().value() if made.isDefined() else 0, *map(_most_rows, steps)])
+
+
+def test_bulk_buyer_makes_no_pairs(spark):
+    """Work grows with the number of products that one user bought, not with its square."""
+    bought = [("bulk", i) for i in range(3000)] + [(f"u{i // 3}", i) for i in range(3000)]
+    rows = [(str(n), user, "purchase", f"p{i}", 1.0, None, "web") for n, (user, i) in enumerate(bought)]
+    found = shoppers.bought_together(spark.createDataFrame(rows, EVENTS))
+    assert len(found.collect()) == 6000
+    assert 6000 <= _most_rows(found._jdf.queryExecution().executedPlan()) < 100_000
