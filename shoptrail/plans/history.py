Put only events delivered more than once in order (event_history)

Symptom: event_history shuffled about ten times as many bytes as the topic holds, and parsed every message twice.
Evidence: over 1.2 million records (0.05 GB) it wrote 569 MB and read 776 MB of shuffle in a plan with 52 exchanges and 28 windows. Every delivery went through the sort and the block windows, also those of events that were delivered once, and joining each version with the next one ran all of that again.
Fix: valid deliveries are written once. Events with one delivery become their only version without being sorted; the others are sorted and compared as before. The end of a version comes from the aggregate that makes the versions instead of a join.
Effect: at 1 GB of input CPU 1786 -> 990 s, shuffle 6.13 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.44 GB, longest task 45 -> 62 s, peak JVM execution memory of a task 470 -> 113 MB; at 6 GB of input CPU 7823 -> 3890 s, shuffle 38.20 -> 8.59 GB, spill 0.11 -> 0.00 GB, read 7.33 -> 6.97 GB, longest task 79 -> 84 s, peak JVM execution memory of a task 1141 -> 570 MB; with hot keys, at 1 GB of input CPU 1459 -> 892 s, shuffle 6.13 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.44 GB, longest task 37 -> 53 s, peak JVM execution memory of a task 470 -> 113 MB.

@@ -24,16 +24,35 @@ def event_versions(deliveries: DataFrame, folder: str, block_size: int = DEFAULT
 
     A delivery begins a version when a value differs from the delivery before it (NULL
     equals NULL, NaN equals NaN), also when earlier values return. ``valid_to`` is NULL
-    for the current version. Numbered deliveries are written below ``folder``.
+    for the current version. Deliveries are written below ``folder``.
+
+    An event delivered once has one version, so only the deliveries of the others are
+    put in order. Rows without an ``event_id`` are one version without a number.
     """
-    rows = deliveries.select("event_id", "publish_time", *[c for c in DELIVERY_ORDER if c != "publish_time"], F.struct(*_VALUES).alias("now"), F.lit(1).alias("one"))
-    numbered = total_in_order(rows, ["event_id", *DELIVERY_ORDER], "one", "position", folder)
+    spark = deliveries.sparkSession
+    deliveries.select("event_id", *DELIVERY_ORDER, F.struct(*_VALUES).alias("now")).write.parquet(f"{folder}/deliveries")
+    rows = spark.read.parquet(f"{folder}/deliveries")
+    (rows.groupBy("event_id").count().where("count > 1 or event_id is null")
+     .select(F.col("event_id").alias("again_id")).write.parquet(f"{folder}/redelivered"))
+    redelivered = spark.read.parquet(f"{folder}/redelivered")
+    same_id = F.col("event_id").eqNullSafe(F.col("again_id"))
+    once = rows.join(redelivered, same_id, "left_anti").select(
+        "event_id", F.lit(1).cast("long").alias("version"), "now.*", F.col("publish_time").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(1).cast("long").alias("deliveries"))
+
+    repeated = rows.join(redelivered, same_id, "left_semi").withColumn("one", F.lit(1))
+    numbered = total_in_order(repeated, ["event_id", *DELIVERY_ORDER], "one", "position", folder)
     compared = neighbour_value(numbered, ["event_id"], "position", "now", "before", block_size=block_size)
     changed = compared.withColumn("begins", (~F.col("now").eqNullSafe(F.col("before"))).cast("int")).drop("before")
-    versions = running_sum(changed, ["event_id"], "position", "begins", "version", block_size).groupBy("event_id", "version").agg(
-        F.min_by("now", "position").alias("now"), F.min("publish_time").alias("valid_from"), F.count("*").alias("deliveries"))
-    ends = versions.select("event_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
-    return versions.join(ends, ["event_id", "version"], "left").select("event_id", "version", "now.*", "valid_from", "valid_to", "deliveries")
+    counted = running_sum(changed, ["event_id"], "position", "begins", "version", block_size)
+    # The deliveries of a version count for the one before it too: they tell when that ended.
+    placed = counted.withColumn("later", F.explode(F.when(F.col("version") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    is_own = F.col("later") == 0
+    several = placed.groupBy("event_id", (F.col("version") - F.col("later")).alias("version")).agg(
+        F.min_by("now", F.when(is_own, F.col("position"))).alias("now"), F.min(F.when(is_own, F.col("publish_time"))).alias("valid_from"),
+        F.min(F.when(~is_own, F.col("publish_time"))).alias("valid_to"), F.count_if(is_own).alias("deliveries")
+    ).select("event_id", "version", "now.*", "valid_from", "valid_to", "deliveries")
+    return once.unionByName(several)
 
 
 def event_history(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -33,6 +33,25 @@ def test_versions(spark, scratch, block):
     assert sorted(repr(tuple(r)) for r in found) == sorted(map(repr, expected))
 
 
+def test_only_events_delivered_again_are_put_in_order(spark, scratch):
+    rows = [(f"e{i}", "ann", "view", None, float(i), None, "web", _at(i), 0, i) for i in range(50)]
+    again = [("e3", "ann", "view", None, 9.5, None, "web", _at(60), 0, 60), ("e4", "ann", "view", None, 4.0, None, "web", _at(61), 0, 61)]
+    found = {(r.event_id, r.version): r for r in history.event_versions(spark.createDataFrame(rows + again, DELIVERIES), scratch).collect()}
+    assert len(found) == 51
+    assert (found["e3", 1].valid_to, found["e3", 2].price, found["e4", 1].deliveries, found["e5", 1].deliveries) == (_at(60), 9.5, 2, 1)
+    assert sorted(r.event_id for r in spark.read.parquet(f"{scratch}/ranges").collect()) == ["e3", "e3", "e4", "e4"]
+
+
+def test_versions_of_rows_without_id_time_or_values(spark, scratch):
+    empty = (None,) * 6
+    rows = [(None, *empty, _at(1), 0, 1), ("a", *empty, None, 0, 2), ("b", *empty, None, 0, 3), ("b", "ann", *empty[1:], None, 0, 4), ("b", "ann", *empty[1:], _at(5), 0, 5)]
+    for name, made, unnumbered in (("one", rows, 1), ("two", [*rows, (None, "ann", *empty[1:], _at(6), 0, 6)], 2)):
+        found = history.event_versions(spark.createDataFrame(made, DELIVERIES), f"{scratch}/{name}").collect()
+        assert sorted((repr(r.event_id), r.version, r.user_id, r.valid_from, r.valid_to, r.deliveries) for r in found) == [
+            ("'a'", 1, None, None, None, 1), ("'b'", 1, None, None, _at(5), 1), ("'b'", 2, "ann", _at(5), None, 2), ("None", None, None, _at(1), None, unnumbered)]
+    assert history.event_versions(spark.createDataFrame([], DELIVERIES), f"{scratch}/none").collect() == []
+
+
 @pytest.mark.parametrize("block", [5, 1 << 16])
 def test_silences(spark, scratch, block):
     rng = random.Random(9)
