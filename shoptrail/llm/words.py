@@ -8,6 +8,7 @@ per word, so a task can go over its texts several times.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -127,15 +128,18 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts, text = words.counts, words.text_of_word()
     every = windows(words.hashes, size)
     inside = np.flatnonzero(text[:len(every)] == text[size - 1:]) if len(every) else np.zeros(0, np.int64)
-    hashes, owner = [every[inside]], [text[inside]]
+    sizes = np.where(counts < size, np.minimum(counts, 1), counts - size + 1)
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    hashes = np.empty(first[-1], dtype=np.uint64)
+    hashes[np.repeat(counts >= size, sizes)] = every[inside]
     for n in range(1, size):
         short = np.flatnonzero(counts == n)
         if len(short):
-            hashes.append(windows(words.hashes, n)[words.first[short]] if n > 1 else words.hashes[words.first[short]])
-            owner.append(short)
-    hashes, owner = np.concatenate(hashes), np.concatenate(owner)
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
+            hashes[first[short]] = windows(words.hashes, n)[words.first[short]]
+    # Texts are in order already; sorting each by itself takes a fraction of the time of sorting all by text and hash.
+    for start, end in pairwise(first.tolist()):
+        hashes[start:end].sort()
     new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[first[:-1][sizes > 0]] = True
+    return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]

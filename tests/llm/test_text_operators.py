@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoptrail.llm import bpe, components, decontamination, jaccard_groups, language_model, repeated_passages, simhash, toxicity
-from shoptrail.llm.words import find_words, windows
+from shoptrail.llm.words import find_words, shingle_sets, text_slices, windows
 
 ODD = [(1, None), (2, ""), (3, " \t\n "), (4, "one"), (5, "one"), (6, "One two"), (7, "x" * 5000), (8, "é 漢字 😀 <|endoftext|> it's  two"), (None, "one two")]
 
@@ -59,6 +59,18 @@ def test_near_duplicates_equal_brute_force(corpus):
     assert found == {i: (len(sets[i]), label.get(i)) for i, _ in rows}
 
 
+def test_shingles_of_each_text_are_distinct_and_sorted():
+    rng = random.Random(4)
+    texts = [None, "", " ", "a", "a b c d", "a b c d e", "a a a a a a a", *[" ".join(rng.choices("xyz", k=rng.randrange(40))) for _ in range(200)], None]
+    (_, _, data, offsets), = text_slices(pa.array(texts, pa.string()))
+    found = find_words(data, offsets, lower=True)
+    hashes, first = shingle_sets(found, 5)
+    assert len(first) == len(texts) + 1 and first[-1] == len(hashes)
+    for i in range(len(texts)):
+        own = found.hashes[found.first[i]:found.first[i + 1]]
+        assert hashes[first[i]:first[i + 1]].tolist() == sorted(set(windows(own, min(5, len(own))).tolist()))
+
+
 def test_components_of_chains_and_loops(spark, scratch):
     links = spark.createDataFrame([(5, 4), (4, 3), (3, 2), (9, 8), (8, 9), (7, 7)], "a long, b long")
     assert {tuple(r) for r in components.connected_components(links, scratch).collect()} == {(5, 2), (4, 2), (3, 2), (9, 8)}
