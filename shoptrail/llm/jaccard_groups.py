@@ -280,9 +280,9 @@ def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _candidate_pairs(profile: DataFrame) -> DataFrame:
     """Pairs of groups that may hold similar documents, by the overlap of their rarest shingles."""
     matrix = profile.where("rarest is not null").select("team", "family", F.explode("rarest").alias("shingle"))
-    other = matrix.select(F.col("team").alias("b"), F.col("family").alias("other"), "shingle")
-    shared = (matrix.withColumnRenamed("team", "a").join(other, "shingle").where("a < b and family <> other")
-              .groupBy("a", "b").count())
+    # Both sides have the same columns, so that they are shuffled once.
+    shared = (matrix.alias("one").join(matrix.alias("other"), "shingle").where("one.team < other.team and one.family <> other.family")
+              .groupBy(F.col("one.team").alias("a"), F.col("other.team").alias("b")).count())
     teams = profile.where("rarest is not null").select("team", "family", "chunk", "low", "high")
     for side in ("a", "b"):
         shared = shared.join(teams.select(*[F.col(c).alias(side if c == "team" else f"{c}_{side}") for c in teams.columns]), side)

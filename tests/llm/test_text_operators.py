@@ -71,6 +71,21 @@ def test_shingles_of_each_text_are_distinct_and_sorted():
         assert hashes[first[i]:first[i + 1]].tolist() == sorted(set(windows(own, min(5, len(own))).tolist()))
 
 
+def test_rarest_shingles_are_shuffled_once(spark, scratch):
+    rows = [(team, team, team, 10, 10, [team // 2, 100 + team, 7]) for team in range(6)] + [(9, 9, 9, 10, 10, None)]
+    spark.createDataFrame(rows, "team long, family long, chunk long, low long, high long, rarest array<long>").write.parquet(f"{scratch}/profile")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = jaccard_groups._candidate_pairs(spark.read.parquet(f"{scratch}/profile"))
+        assert {(r.a, r.b): r["count"] for r in pairs.collect()} == {(0, 1): 2, (2, 3): 2, (4, 5): 2}
+        plan = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(shingle" in line]
+    assert ["ReusedExchange" in line for line in shuffles] == [False, True]
+
+
 def test_components_of_chains_and_loops(spark, scratch):
     links = spark.createDataFrame([(5, 4), (4, 3), (3, 2), (9, 8), (8, 9), (7, 7)], "a long, b long")
     assert {tuple(r) for r in components.connected_components(links, scratch).collect()} == {(5, 2), (4, 2), (3, 2), (9, 8)}
