@@ -320,7 +320,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = profile.select("doc_id", "team").distinct()
     opened = pairs.select("a", "b", F.explode(F.array(F.struct(F.lit(0).alias("second"), F.col("a").alias("team")),
                                                       F.struct(F.lit(1).alias("second"), F.col("b").alias("team")))).alias("side"))
-    opened = opened.select("a", "b", "side.*").join(members, "team").select("a", "b", "second", "doc_id")
+    # Written first, so that Spark knows its size and moves the texts only if it is large.
+    opened.select("a", "b", "side.*").join(members, "team").select("a", "b", "second", "doc_id").write.parquet(f"{folder}/opened")
+    opened = spark.read.parquet(f"{folder}/opened")
     found = (known.join(opened, "doc_id").select("a", "b", "second", "text")
              .repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_open_pairs, "a long, b long"))
 
